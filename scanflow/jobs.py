@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanflow.plans import reports
+from scanflow.plans import operations, quality, reports
+from scanflow.session import store_root
 from scanflow.sources.tables import read_tables
 
 
@@ -84,3 +85,105 @@ def max_turnaround_by_procedure(spark: SparkSession, root: str) -> DataFrame:
 
 def longest_waiting_patients(spark: SparkSession, root: str) -> DataFrame:
     return reports.longest_waiting_patients(read_tables(spark, root))
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_primary_key(read_tables(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(read_tables(spark, root))
+
+
+def check_domain(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_domain(read_tables(spark, root))
+
+
+def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_key(read_tables(spark, root))
+
+
+def check_length(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_length(read_tables(spark, root))
+
+
+def integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stores every violation under the dataset's store, then summarises them."""
+    path = f"{store_root(spark, root)}/integrity_violations"
+    return quality.integrity_report(read_tables(spark, root), violations_path=path)
+
+
+def data_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return quality.data_quality_scorecard(read_tables(spark, root))
+
+
+def exam_durations(spark: SparkSession, root: str) -> DataFrame:
+    return operations.exam_durations(read_tables(spark, root))
+
+
+def department_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return operations.department_daily_kpis(read_tables(spark, root))
+
+
+def hourly_order_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return operations.hourly_order_arrivals(read_tables(spark, root))
+
+
+def wait_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    return operations.wait_by_hour_of_day(read_tables(spark, root))
+
+
+def sla_breach_rate(spark: SparkSession, root: str) -> DataFrame:
+    return operations.sla_breach_rate(read_tables(spark, root))
+
+
+def procedure_turnaround_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return operations.procedure_turnaround_percentiles(read_tables(spark, root))
+
+
+def department_decile_threshold(spark: SparkSession, root: str) -> DataFrame:
+    return operations.department_decile_threshold(read_tables(spark, root))
+
+
+def no_show_rate_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    return operations.no_show_rate_by_weekday(read_tables(spark, root))
+
+
+def order_exam_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return operations.order_exam_conversion(read_tables(spark, root))
+
+
+def unexamined_orders(spark: SparkSession, root: str) -> DataFrame:
+    return operations.unexamined_orders(read_tables(spark, root))
+
+
+def multi_exam_orders(spark: SparkSession, root: str) -> DataFrame:
+    return operations.multi_exam_orders(read_tables(spark, root))
+
+
+def procedure_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return operations.procedure_mismatch(read_tables(spark, root))
+
+
+def department_scanner_utilization(spark: SparkSession, root: str) -> DataFrame:
+    return operations.department_scanner_utilization(read_tables(spark, root))
+
+
+def rolling_7day_volume(spark: SparkSession, root: str) -> DataFrame:
+    return operations.rolling_7day_volume(read_tables(spark, root))
+
+
+def weekly_volume_change(spark: SparkSession, root: str) -> DataFrame:
+    return operations.weekly_volume_change(read_tables(spark, root))
+
+
+def modality_mix_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return operations.modality_mix_by_department(read_tables(spark, root))
+
+
+def timeline_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return operations.timeline_anomalies(read_tables(spark, root))
+
+
+def patient_imaging_history(spark: SparkSession, root: str) -> DataFrame:
+    return operations.patient_imaging_history(read_tables(spark, root))
