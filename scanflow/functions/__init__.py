@@ -2,9 +2,11 @@
 
 from scanflow.functions.durations import minutes_between, seconds_between, to_start, scan, to_end
 from scanflow.functions.rounding import rounded_mean, rounded_ratio
-from scanflow.functions.calendar import iso_weekday, week_start, ntz_literal, day_range
+from scanflow.functions.calendar import (ceil_hour, day_range, day_start, epoch_seconds, floor_hour,
+                                        iso_weekday, ntz_literal, week_start)
 
 __all__ = [
     "minutes_between", "seconds_between", "to_start", "scan", "to_end",
     "rounded_mean", "rounded_ratio", "iso_weekday", "week_start", "ntz_literal", "day_range",
+    "ceil_hour", "day_start", "epoch_seconds", "floor_hour",
 ]

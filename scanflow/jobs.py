@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanflow.plans import operations, quality, reports
+from scanflow.plans import feeds, operations, patients, quality, reports
 from scanflow.session import store_root
 from scanflow.sources.tables import read_tables
 
@@ -187,3 +187,43 @@ def timeline_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def patient_imaging_history(spark: SparkSession, root: str) -> DataFrame:
     return operations.patient_imaging_history(read_tables(spark, root))
+
+
+def merge_exam_updates(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.merge_exam_updates(read_tables(spark, root))
+
+
+def exam_status_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.exam_status_as_of(read_tables(spark, root))
+
+
+def late_update_report(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.late_update_report(read_tables(spark, root))
+
+
+def status_transition_counts(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.status_transition_counts(read_tables(spark, root))
+
+
+def exam_wait_deciles(spark: SparkSession, root: str) -> DataFrame:
+    return operations.exam_wait_deciles(read_tables(spark, root))
+
+
+def peak_concurrent_exams(spark: SparkSession, root: str) -> DataFrame:
+    return operations.peak_concurrent_exams(read_tables(spark, root))
+
+
+def hourly_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return operations.hourly_backlog(read_tables(spark, root))
+
+
+def patient_visit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return patients.patient_visit_sessions(read_tables(spark, root))
+
+
+def repeat_imaging_within_30_days(spark: SparkSession, root: str) -> DataFrame:
+    return patients.repeat_imaging_within_30_days(read_tables(spark, root))
+
+
+def duplicate_patient_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return patients.duplicate_patient_clusters(read_tables(spark, root))

@@ -246,3 +246,42 @@ def patient_imaging_history(t: ImagingTables) -> DataFrame:
                  F.min("order_time").alias("first_order_time"),
                  F.max("order_time").alias("last_order_time"))
             .orderBy("pat_id"))
+
+
+def exam_wait_deciles(t: ImagingTables, priority: str = STAT, k: int = 10) -> DataFrame:
+    """Tile (1..k) of every finished ``priority`` exam by order-to-end wait.
+
+    Rows are ranked by (wait, exam id, order id) with an exact distributed
+    rank, then mapped to equal-count tiles, the first ``n mod k`` one larger.
+    """
+    from scanflow.operators.ranking import with_global_rank
+    from scanflow.operators.tiles import tile_of_rank
+
+    cohort = _finished_pairs(t, priority).select("exam_id", "order_id", "to_end")
+    ranked = with_global_rank(cohort, ["to_end", "exam_id", "order_id"])
+    return ranked.select("exam_id", "order_id", F.col("to_end").alias("minutes_waited"),
+                         tile_of_rank(F.col("rank"), F.col("total_rows"), k).alias("tile"))
+
+
+def peak_concurrent_exams(t: ImagingTables) -> DataFrame:
+    """Largest number of exams running at one instant per department and start date."""
+    from scanflow.operators.intervals import peak_concurrency
+
+    spans = (t.exam.where(F.col("exam_start_dttm").isNotNull() & F.col("exam_end_dttm").isNotNull()
+                          & (F.col("exam_end_dttm") > F.col("exam_start_dttm")))
+             .distinct())
+    return (peak_concurrency(spans, "department_id", "exam_start_dttm", "exam_end_dttm")
+            .orderBy("department_id", "start_date"))
+
+
+def hourly_backlog(t: ImagingTables) -> DataFrame:
+    """Exams ordered but not yet started at each whole hour, per department."""
+    from scanflow.operators.intervals import hourly_waiting
+
+    pairs = exam_order_pairs(t.exam.where(F.col("exam_start_dttm").isNotNull()),
+                             t.order.where(F.col("order_time").isNotNull()))
+    pairs = pairs.withColumn("_stat", F.col("priority_") == STAT)
+    return (hourly_waiting(pairs, "department_id", "order_time", "exam_start_dttm", flag="_stat")
+            .select("department_id", "hour_start", "waiting",
+                    F.col("flagged_waiting").alias("stat_waiting"))
+            .orderBy("department_id", "hour_start"))
