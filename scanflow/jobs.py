@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanflow.plans import feeds, operations, patients, quality, reports
+from scanflow.plans import approximate, feeds, operations, patients, quality, reports
 from scanflow.session import store_root
 from scanflow.sources.tables import read_tables
 
@@ -227,3 +227,15 @@ def repeat_imaging_within_30_days(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_patient_clusters(spark: SparkSession, root: str) -> DataFrame:
     return patients.duplicate_patient_clusters(read_tables(spark, root))
+
+
+def approx_turnaround_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_turnaround_quantiles(read_tables(spark, root))
+
+
+def approx_distinct_patients_daily(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_distinct_patients_daily(read_tables(spark, root))
+
+
+def approx_top_procedures(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_top_procedures(read_tables(spark, root))

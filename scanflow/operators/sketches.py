@@ -1,0 +1,69 @@
+"""Bounded-memory frequent-item summaries (Misra-Gries), built and merged on Spark.
+
+A summary with ``k`` counters undercounts any item by at most ``n / (k + 1)``
+for a stream of ``n`` items, and summaries of disjoint streams merge by
+adding counters and subtracting the ``(k+1)``-th largest (Agarwal et al.,
+"Mergeable Summaries", PODS 2012), keeping the same bound. Each partition
+folds its Arrow batches into one summary with ``mapInPandas``, memory
+bounded by ``k`` plus one batch; partition summaries are then merged with
+a Spark aggregate over at most ``k`` rows per partition.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+_TOTAL = "_is_total"
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Keep the ``k`` largest counters after subtracting the (k+1)-th largest."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts[counts > cut] - cut
+    return kept
+
+
+def _fold(column: str, k: int):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            values = batch[column]
+            total += len(values)
+            counts = values.value_counts(dropna=False)
+            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), k)
+        items = pd.array([None if pd.isna(v) else int(v) for v in summary.index], dtype="Int64")
+        out = pd.DataFrame({"item": items, "count": summary.values.astype("int64"), _TOTAL: False})
+        last = pd.DataFrame({"item": pd.array([None], dtype="Int64"), "count": [total], _TOTAL: [True]})
+        yield pd.concat([out, last], ignore_index=True)
+    return fold
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float, k: int) -> DataFrame:
+    """Items of an integer ``column`` holding about ``share`` of all rows or more.
+
+    Returns ``item``, ``estimate`` (never above the true count, at most
+    ``n / (k + 1)`` below it) and ``n``. An item is returned when its
+    estimate reaches ``share * n - n / (2 * (k + 1))``, so every item with at
+    least ``share * n`` rows is returned once ``n / (k + 1)`` is under half
+    the tolerated error.
+    """
+    schema = f"item long, count long, {_TOTAL} boolean"
+    parts = df.select(column).mapInPandas(_fold(column, k), schema)
+    total = parts.where(F.col(_TOTAL)).agg(F.sum("count").alias("n"))
+    merged = (parts.where(~F.col(_TOTAL)).groupBy("item").agg(F.sum("count").alias("count")))
+    by_count = Window.orderBy(F.col("count").desc())
+    ranked = merged.withColumn("_pos", F.row_number().over(by_count))
+    cut = F.coalesce(F.max(F.when(F.col("_pos") == k + 1, F.col("count"))).over(Window.partitionBy()),
+                     F.lit(0))
+    reduced = ranked.withColumn("estimate", F.col("count") - cut).where(F.col("estimate") > 0)
+    n = total.scalar()
+    slack = n / F.lit(2.0 * (k + 1))
+    return (reduced.where(F.col("estimate") >= F.lit(share) * n - slack)
+            .select(F.col("item"), F.col("estimate").cast("bigint"), n.cast("bigint").alias("n")))
