@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanflow.plans import approximate, feeds, operations, patients, quality, reports
+from scanflow.plans import approximate, feeds, loading, operations, patients, quality, reports
+from scanflow.sources.tables import SCHEMAS
 from scanflow.session import store_root
 from scanflow.sources.tables import read_tables
 
@@ -239,3 +240,58 @@ def approx_distinct_patients_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_procedures(spark: SparkSession, root: str) -> DataFrame:
     return approximate.approx_top_procedures(read_tables(spark, root))
+
+
+def load_imaging_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Validated load into the ``imaging`` namespace, stored under the dataset's store."""
+    store = f"{store_root(spark, root)}/loaded"
+    return loading.load_imaging_tables(read_tables(spark, root), store, namespace="imaging")
+
+
+def parse_exam_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Parses the export lines, storing the increment, bad lines and rejected files."""
+    parsed = loading.parse_exam_csv_export(read_tables(spark, root))
+    return loading.write_parsed_export(parsed, f"{store_root(spark, root)}/export")
+
+
+def _stored_exam_copy(spark: SparkSession, root: str, folder: str) -> str:
+    """Path of a job's stored exam table, seeded from the dataset's exams on first use."""
+    path = f"{store_root(spark, root)}/{folder}/imaging_exam"
+    if not loading._path_exists(spark, path):
+        read_tables(spark, root).exam.write.mode("overwrite").parquet(path)
+    return path
+
+
+def append_exam_increment(spark: SparkSession, root: str) -> DataFrame:
+    """Appends the parsed export to a stored exam table; returns the accepted rows.
+
+    The accepted rows are decided against the dataset's exam table, so the
+    result is the same on every run, while the stored table receives each
+    row once however often the job runs.
+    """
+    t = read_tables(spark, root)
+    increment = loading.parse_exam_csv_export(t).exams
+    exam_path = _stored_exam_copy(spark, root, "append")
+    loading.store_increment(t, increment, exam_path, f"{store_root(spark, root)}/append/refused")
+    return loading.append_exam_increment(t, increment)
+
+
+def refresh_daily_volume_after_append(spark: SparkSession, root: str) -> DataFrame:
+    """Appends the parsed export, then recounts only the days it touches."""
+    t = read_tables(spark, root)
+    store = f"{store_root(spark, root)}/refresh"
+    exam_path = _stored_exam_copy(spark, root, "refresh")
+    daily_path = f"{store}/daily_volume"
+    if not loading._path_exists(spark, daily_path):
+        stored = spark.read.schema(SCHEMAS["imaging_exam"]).parquet(exam_path)
+        loading.write_daily_volume(loading.daily_volume_of(stored), daily_path)
+    increment = loading.parse_exam_csv_export(t).exams
+    loading.store_increment(t, increment, exam_path, f"{store}/refused")
+    accepted = loading.append_exam_increment(t, increment)
+    return loading.refresh_daily_volume(spark, exam_path, daily_path, accepted)
+
+
+def build_exam_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the exam fact table partitioned by end date and returns it."""
+    fact = loading.build_exam_fact(read_tables(spark, root))
+    return loading.write_exam_fact(fact, f"{store_root(spark, root)}/exam_fact")
