@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanflow.plans import approximate, feeds, loading, operations, patients, quality, reports
 from scanflow.sources.tables import SCHEMAS
+from scanflow.streaming import jobs as streams
 from scanflow.session import store_root
 from scanflow.sources.tables import read_tables
 
@@ -295,3 +296,32 @@ def build_exam_fact(spark: SparkSession, root: str) -> DataFrame:
     """Writes the exam fact table partitioned by end date and returns it."""
     fact = loading.build_exam_fact(read_tables(spark, root))
     return loading.write_exam_fact(fact, f"{store_root(spark, root)}/exam_fact")
+
+
+def stream_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the exam table and returns the stored daily volume it maintains."""
+    store = f"{store_root(spark, root)}/stream_daily_volume"
+    streams.run_daily_volume_stream(spark, streams.source_path(root, "imaging_exam"), store)
+    return streams.read_stream_daily_volume(spark, store)
+
+
+def stream_exam_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the update feed and returns each exam's stored latest state."""
+    store = f"{store_root(spark, root)}/stream_exam_updates"
+    streams.run_exam_update_stream(spark, streams.source_path(root, "exam_update"), store)
+    return streams.read_exam_state(spark, store)
+
+
+def stream_stat_sla_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the update feed and returns the STAT turnaround alerts raised."""
+    t = read_tables(spark, root)
+    store = f"{store_root(spark, root)}/stream_stat_sla_alerts"
+    streams.run_stat_alert_stream(spark, streams.source_path(root, "exam_update"), t.exam, t.order, store)
+    return streams.read_alerts(spark, store)
+
+
+def stream_exam_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the export lines and returns the typed rows ingested so far."""
+    store = f"{store_root(spark, root)}/stream_exam_csv_ingest"
+    streams.run_export_ingest_stream(spark, streams.source_path(root, "exam_csv_lines"), store)
+    return streams.read_ingested_exams(spark, store)
