@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanflow.plans import approximate, feeds, loading, operations, patients, quality, reports
+from scanflow.plans import approximate, feeds, loading, models, operations, patients, quality, reports
 from scanflow.sources.tables import SCHEMAS
 from scanflow.streaming import jobs as streams
 from scanflow.session import store_root
@@ -325,3 +325,15 @@ def stream_exam_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
     store = f"{store_root(spark, root)}/stream_exam_csv_ingest"
     streams.run_export_ingest_stream(spark, streams.source_path(root, "exam_csv_lines"), store)
     return streams.read_ingested_exams(spark, store)
+
+
+def no_show_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.no_show_risk_model(read_tables(spark, root))
+
+
+def turnaround_prediction_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.turnaround_prediction_model(read_tables(spark, root))
+
+
+def daily_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.daily_volume_forecast(read_tables(spark, root))
