@@ -7,8 +7,8 @@ the dimension rows of equal id, and unmatched rows drop (inner joins).
 Durations are whole minutes truncated toward zero (see
 :mod:`scanflow.functions.durations`); means are rounded half away from zero.
 
-Output names and row order follow the radiology department's original
-reports, so existing dashboards keep working.
+Output names and row order follow the department's long-standing report
+layouts, so existing dashboards keep working.
 """
 
 from __future__ import annotations
@@ -56,8 +56,8 @@ def start_wait_by_department_priority(t: ImagingTables) -> DataFrame:
 def start_wait_by_exam_id_join(t: ImagingTables) -> DataFrame:
     """The department/priority start-wait report with exams matched to orders on exam id.
 
-    The original report joined ``exam_id`` to ``order_id``; this keeps that
-    reading available for reconciling old figures.
+    Earlier department reports joined ``exam_id`` to ``order_id``; this keeps
+    that reading available for reconciling old figures with new ones.
     """
     return _start_wait_report(exam_order_pairs(t.exam, t.order, on_exam_id=True), t)
 

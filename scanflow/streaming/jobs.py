@@ -4,8 +4,8 @@ Each job reads a file stream and applies every micro-batch with
 ``foreachBatch`` to stored Parquet tables. State lives in those tables,
 not in executor memory, so it grows with the data without limits on
 lateness or order: a row that arrives weeks late still finds what it
-needs. Progress is checkpointed under the cluster's checkpoint folder, so a
-restart resumes after the last committed batch.
+needs. Progress is checkpointed beside the stored tables (on the cluster's
+shared storage), so a restart resumes after the last committed batch.
 
 A batch replayed after a failure must not apply twice. Rows a batch adds
 are written under a ``batch_id`` partition in overwrite mode, so a replay
@@ -51,10 +51,12 @@ def stream_source(spark: SparkSession, path: str, table: str, max_files: int | N
 
 
 def default_checkpoint(spark: SparkSession, name: str, store: str) -> str:
-    """Checkpoint location of a stream, in the cluster's checkpoint folder."""
-    base = checkpoint_dir(spark).rstrip("/")
-    label = store.rstrip("/").replace(":", "").replace("/", "_")
-    return f"{base}/streams/{label}/{name}"
+    """Progress folder of a stream, kept beside the tables it maintains.
+
+    Progress and stored state must live and go together: a stream resumed
+    from old progress over an emptied store would skip rows it never stored.
+    """
+    return f"{store.rstrip('/')}/_progress/{name}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
