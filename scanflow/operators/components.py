@@ -1,12 +1,9 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Labels start as each node's smallest neighbour (or itself) and shrink by
-two steps per round until nothing changes: take the smallest label among
-the neighbours, then jump to the label of the label (pointer jumping, which
-halves path lengths). Every round is a pair of joins and a ``min``
-aggregate; the labels are checkpointed to the cluster's checkpoint folder
-so the plan does not grow with the number of rounds. Each node ends with
-the smallest node id of its component.
+Each round hooks every label onto its smallest neighbour, follows that pointer once more, and rewrites
+the edges between the labels that are left. Edges inside a label vanish, so every round works on a
+fraction of the one before; it ends when no edge is left. Each node ends with the smallest node id of its
+component.
 """
 
 from __future__ import annotations
@@ -14,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanflow.session import checkpoint_dir
+from scanflow.session import stored
 
 
 def star_edges(rows: DataFrame, node: str, group_key) -> DataFrame:
@@ -31,31 +28,24 @@ def star_edges(rows: DataFrame, node: str, group_key) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component label (smallest member id) for every node that has an edge.
 
-    ``edges`` has columns ``src`` and ``dst``; direction is ignored.
-    Returns ``node`` and ``component``. Rounds continue until no label
-    changes, which takes a number of rounds logarithmic in path lengths.
+    ``edges`` has columns ``src`` and ``dst``; direction is ignored, and so are edges from a node to
+    itself. Returns ``node`` and ``component``. At least half of the labels with edges vanish each round.
     """
-    checkpoint_dir(edges.sparkSession)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct()
-            .checkpoint(eager=True))
-    labels = (both.groupBy(F.col("src").alias("node"))
-              .agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-              .checkpoint(eager=True))
-    while True:
-        neighbour_min = (both.join(labels.withColumnRenamed("node", "dst")
-                                   .withColumnRenamed("label", "_nl"), "dst", "inner")
-                         .groupBy(F.col("src").alias("node")).agg(F.min("_nl").alias("_nl")))
-        stepped = (labels.join(neighbour_min, "node", "left")
-                   .select("node", F.least("label", F.coalesce("_nl", "label")).alias("label")))
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("_pl"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("_pl", "label")).alias("label"))
-                  .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    def both_ways(pairs: DataFrame) -> DataFrame:
+        reverse = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        return pairs.unionByName(reverse).where("src != dst").distinct()
+
+    pairs, labels = stored(both_ways(edges.select("src", "dst"))), None
+    while labels is None or not pairs.isEmpty():
+        hooks = stored(pairs.groupBy("src").agg(F.min("dst").alias("to")).select("src", F.least("src", "to").alias("to")))
+        onward = hooks.select(F.col("src").alias("to"), F.col("to").alias("further"))
+        hooks = stored(hooks.join(onward, "to", "left").select("src", F.coalesce("further", "to").alias("to")))
+        if labels is None:
+            labels = hooks.select(F.col("src").alias("node"), F.col("to").alias("component"))
+        else:
+            labels = stored(labels.join(hooks.withColumnRenamed("src", "component"), "component", "left")
+                            .select("node", F.coalesce("to", "component").alias("component")))
+        ends = hooks.select(F.col("src").alias("dst"), F.col("to").alias("to_dst"))
+        moved = pairs.where("src < dst").join(hooks, "src").join(ends, "dst")
+        pairs = stored(both_ways(moved.select(F.col("to").alias("src"), F.col("to_dst").alias("dst"))))
+    return labels

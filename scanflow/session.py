@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Wall-clock timestamps are stored without a
 # zone; UTC keeps any zone-aware conversion the identity.
@@ -55,6 +56,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint folder and read it back.
+
+    Like a checkpoint this cuts the plan, but Spark also learns the real size of the rows. A
+    checkpoint carries the size estimate of its whole history, which loops let grow without end.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def store_root(spark: SparkSession, dataset_root: str) -> str:
     """Folder where jobs keep their stored tables for one source dataset.
 
