@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from scanflow.llm.prefix_tree import Links, link_sets
 from scanflow.llm.shingles import mix, set_key, shingle_sets
 from scanflow.operators.components import connected_components
-from scanflow.session import checkpoint_dir
+from scanflow.session import stored
 
 #: Sets that one task joins at once, and shingles of small families that share a task.
 BLOCK_SETS = 1024
@@ -145,12 +145,10 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     doc_id reachable by links. A document without words (or text) has no shingles and stays alone.
     Shingles and sets are told apart by 64-bit hashes. ``doc_id`` must be unique and not null.
     """
-    checkpoint_dir(docs.sparkSession)
-    sizes = shingle_counts(docs, words).checkpoint()
+    sizes = stored(shingle_counts(docs, words))
     families = connected_components(family_edges(docs, words, percent))
-    sets = (sizes.join(families.withColumnsRenamed({"node": "set_key", "component": "family"}), "set_key")
-            .groupBy("set_key", "family").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-            .checkpoint())
+    sets = stored(sizes.join(families.withColumnsRenamed({"node": "set_key", "component": "family"}), "set_key")
+                  .groupBy("set_key", "family").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")))
     totals = sets.groupBy("family").agg(F.count("*").alias("members"))
     bins = 1 + (sets.agg(F.sum("n")).first()[0] or 0) // BIN_SHINGLES
     placed = (sets.join(totals, "family")
@@ -162,15 +160,14 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     first = large.withColumn("with", F.explode(F.expr("if(block = 0, sequence(0, blocks - 1), array(block))")))
     first = first.withColumn("bin", F.xxhash64("family", "with"))
     columns = ["doc_id", "set_key", "family", "bin", F.lit(True).alias("asks")]
-    edges = _join_groups(small.select(*columns).unionByName(first.select(*columns)), docs, words, percent).checkpoint()
+    edges = stored(_join_groups(small.select(*columns).unionByName(first.select(*columns)), docs, words, percent))
 
-    large = large.checkpoint()
-    if large.limit(1).count():
+    if not large.isEmpty():
         labels = connected_components(edges).withColumnRenamed("node", "set_key")
         labelled = large.join(labels, "set_key", "left").withColumn("label", F.coalesce("component", "set_key"))
         main = (labelled.groupBy("family", "label").agg(F.count("*").alias("n"))
                 .groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("main")))
-        labelled = labelled.join(main, "family").checkpoint()
+        labelled = stored(labelled.join(main, "family"))
         rest = labelled.where("label != main")
         asking = rest.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("askers"))
         rest = rest.join(asking, "family").withColumn("asker", F.pmod(F.xxhash64("set_key", F.lit(1)), "askers"))
@@ -180,7 +177,7 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
                               .withColumn("other", F.col("block")).withColumn("asks", F.lit(False))))
         pairs = (pairs.groupBy("doc_id", "set_key", "family", F.xxhash64("family", "asker", "other").alias("bin"))
                  .agg(F.max("asks").alias("asks")))
-        edges = edges.unionByName(_join_groups(pairs, docs, words, percent)).checkpoint()
+        edges = edges.unionByName(stored(_join_groups(pairs, docs, words, percent)))
 
     classes = connected_components(edges)
     rooted = (sizes.join(classes.withColumnRenamed("node", "set_key"), "set_key", "left")
