@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from scanflow.llm.shared_files import share_file
 from scanflow.llm.transducer import Transducer, compile_lexicon
+from scanflow.session import stored
 
 # Spaces that don't start a word: those before more white space and at the end.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -156,13 +157,27 @@ class WordEncoder:
             yield b"".join(parts)
 
 
+def frequent_words(docs: DataFrame, most: int, longest: int) -> list[str]:
+    """At most ``most`` of the most frequent words of up to ``longest`` characters.
+
+    Words are counted by steps of their frequency first, so only whole steps that fit reach the driver.
+    """
+    counted = stored(count_words(docs).where((F.length("word") <= longest) & (F.col("n") > 1))
+                     .withColumn("step", F.floor(16 * F.log2("n")).cast("int")))
+    taken, lowest = 0, None
+    for step, words in sorted(((r.step, r["count"]) for r in counted.groupBy("step").count().collect()), reverse=True):
+        taken += words
+        if taken > most:
+            break
+        lowest = step
+    return [] if lowest is None else [r.word for r in counted.where(F.col("step") >= lowest).select("word").collect()]
+
+
 def build_lexicon(docs: DataFrame, definition: str, words: int = 100_000, longest: int = 64) -> bytes:
-    """Compile the ``words`` most frequent words of at most ``longest`` characters."""
-    top = (count_words(docs).where(F.length("word") <= longest)
-           .orderBy(F.desc("n"), "word").limit(words).collect())
-    frequent = [r.word for r in top]
+    """Compile the frequent words of all documents, at most ``words`` of them, with their ids."""
     merger, _ = _vocabulary(definition)
-    return compile_lexicon({w.encode(): merger.encode(" " + w, allowed_special="all") for w in frequent})
+    return compile_lexicon({w.encode(): merger.encode(" " + w, allowed_special="all")
+                            for w in frequent_words(docs, words, longest)})
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 100_000,
