@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanflow.session import checkpoint_dir
+from scanflow.session import checkpoint_dir, stored
 
 ARCHIVE_BYTES = 16 << 20
 BLOCK_CAPTURES = 3000
@@ -51,17 +51,17 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the smallest id is stored as a
     response and the others as revisits that name it. A null html counts as empty, a null url as
-    ``urn:page:`` with the id. Each file holds about ``ARCHIVE_BYTES``; page ids are unique.
+    ``urn:page:`` with the id. Files hold about ``ARCHIVE_BYTES``; page ids are unique.
     """
-    html = F.coalesce("html", F.lit(""))
-    plain = pages.select("page_id", "url", html.alias("html"))
-    sizes = plain.select("page_id", F.octet_length("html").cast("long").alias("bytes"), payload_digest(F.col("html")).alias("digest"))
-    checkpoint_dir(pages.sparkSession)
-    sizes = sizes.checkpoint()
+    measured = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumns(
+        {"bytes": F.octet_length("html").cast("long"), "digest": payload_digest(F.col("html"))})
+    sizes = stored(measured.drop("html"))
     first = sizes.groupBy("digest").agg(F.min("page_id").alias("first"))
-    plan = sizes.join(first, "digest").select("page_id", "bytes", "digest", F.when(
-        (F.col("first") != F.col("page_id")) & (F.col("bytes") >= least_bytes), F.col("first")).alias("first"))
-    files = 1 + (sizes.agg(F.sum("bytes")).first()[0] or 0) // ARCHIVE_BYTES
+    # Only pages that repeat others are stored and joined; unless they are many, no html is moved.
+    repeats = stored(sizes.join(first, "digest").where((F.col("first") != F.col("page_id")) & (F.col("bytes") >= least_bytes)))
+    records = (measured.join(repeats.select("page_id"), "page_id", "left_anti").withColumn("first", F.lit(None).cast("long"))
+               .unionByName(repeats.withColumn("html", F.lit(""))))
+    per_file = max(1, int(ARCHIVE_BYTES // (1 + (sizes.agg(F.avg("bytes")).first()[0] or 0))))
 
     repeated = F.col("first").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -78,8 +78,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         _header("WARC-Payload-Length", F.col("bytes")), F.when(repeated, refers).otherwise(F.lit("")),
         F.lit("\r\nContent-Type: application/http; msgtype=response"),
         _header("Content-Length", F.octet_length("block")), F.lit(_END), F.col("block"))
-    (plain.join(plan, "page_id").withColumn("block", block).select(record.alias("value"))
-     .repartition(files).write.option("lineSep", _END).text(path))
+    (records.withColumn("block", block).select(record.alias("value"))
+     .write.option("lineSep", _END).option("maxRecordsPerFile", per_file).text(path))
 
 
 def url_key(url: str) -> str:
