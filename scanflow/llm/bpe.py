@@ -21,6 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanflow.llm.common import text_groups
 from scanflow.llm.shared_files import share_file
 from scanflow.llm.transducer import Transducer, compile_lexicon
 from scanflow.session import stored
@@ -31,7 +32,7 @@ _WORD_START = re.compile(r" (?=\S)")
 #: How byte-level tokenizers of this family split text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SLICE = 1 << 20
-_HELD_WORDS = 400_000
+_HELD_WORDS = 250_000
 
 
 def split_words(text: str) -> list[str]:
@@ -132,14 +133,8 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each whole text as little-endian unsigned 32-bit integers."""
-        group, size = [], 0
-        for text in texts:
-            group.append(text)
-            size += len(text)
-            if size >= 4 * _SLICE:
-                yield from self._encode_group(group)
-                group, size = [], 0
-        yield from self._encode_group(group)
+        for group in text_groups(texts, 2 * _SLICE):
+            yield from self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
         words: set[str] = set()

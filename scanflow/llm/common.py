@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,5 +37,14 @@ def rows_with_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), F.xxhash64(F.col(key), F.lit(17)) == F.col("_hash"), "left_semi")
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def text_groups(texts: list[str], characters: int = 1 << 20) -> Iterator[list[str]]:
+    """Consecutive texts in groups of about so many characters, so that work on them needs little memory."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= characters:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group

@@ -23,9 +23,8 @@ from scanflow.llm.shingles import mix, set_key, shingle_sets
 from scanflow.operators.components import connected_components
 from scanflow.session import stored
 
-#: Sets that one task joins at once, and shingles of small families that share a task.
-BLOCK_SETS = 1024
-BIN_SHINGLES = 500_000
+#: Shingles of one block of a large family, and of the small families that share a task.
+BLOCK_SHINGLES = 1_000_000
 
 
 class PartScheme:
@@ -38,6 +37,8 @@ class PartScheme:
     """
 
     def __init__(self, percent: int, largest: int = 1 << 40):
+        if not 80 <= percent <= 99:
+            raise ValueError("percent must lie between 80 and 99: sets less alike differ in too many parts")
         self.percent = percent
         starts = [1]
         while starts[-1] < largest:
@@ -50,8 +51,11 @@ class PartScheme:
     def parts(self, size_class: int) -> tuple[int, int]:
         """Number of parts of a class and how many of them may be empty."""
         needed = int(self.differences[size_class]) + 1
-        empty = needed * float(np.exp(-float(self.starts[size_class]) / needed))
-        spare = int(np.ceil(empty + 2 * np.sqrt(empty)))
+        # Two deviations above the mean number of empty parts of the smallest sets that link with this class.
+        # A quarter more parts is always enough for large sets; small ones find a cut after a few seeds.
+        most, least = 1.25 * needed, float(self.starts[size_class]) * self.percent / 100
+        empty = most * float(np.exp(-least / most))
+        spare = min(needed // 4, int(np.ceil(empty + 2 * np.sqrt(empty))))
         return needed + spare, spare
 
     def signatures(self, shingles: np.ndarray) -> np.ndarray:
@@ -149,10 +153,10 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     families = connected_components(family_edges(docs, words, percent))
     sets = stored(sizes.join(families.withColumnsRenamed({"node": "set_key", "component": "family"}), "set_key")
                   .groupBy("set_key", "family").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")))
-    totals = sets.groupBy("family").agg(F.count("*").alias("members"))
-    bins = 1 + (sets.agg(F.sum("n")).first()[0] or 0) // BIN_SHINGLES
+    totals = sets.groupBy("family").agg(F.sum("n").alias("shingles"))
+    bins = 1 + (sets.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES
     placed = (sets.join(totals, "family")
-              .withColumn("blocks", F.ceil(F.col("members") / BLOCK_SETS).cast("int"))
+              .withColumn("blocks", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int"))
               .withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")))
     small = placed.where("blocks = 1").withColumn("bin", F.pmod(F.xxhash64("family"), F.lit(bins)))
     # Block 0 of a large family meets every block, and so gives most sets a way to the main class.
@@ -169,7 +173,7 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
                 .groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("main")))
         labelled = stored(labelled.join(main, "family"))
         rest = labelled.where("label != main")
-        asking = rest.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("askers"))
+        asking = rest.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("askers"))
         rest = rest.join(asking, "family").withColumn("asker", F.pmod(F.xxhash64("set_key", F.lit(1)), "askers"))
         pairs = (rest.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).withColumn("asks", F.lit(True))
                  .unionByName(labelled.join(asking, "family")

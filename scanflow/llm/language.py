@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanflow.llm.common import rows_with_keys, sampled_keys
+from scanflow.llm.common import rows_with_keys, sampled_keys, text_groups
 
 UNDETERMINED = "und"
 SEGMENT = 128
@@ -189,7 +189,8 @@ def language_of(net: ByteNetwork | None) -> Callable[[Column], Column]:
         lettered = np.array([any(map(str.isalpha, t)) for t in texts], dtype=bool)
         languages, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
         if net is not None and lettered.any():
-            p = document_probabilities(net, [t for t, ok in zip(texts, lettered) if ok])
+            p = np.concatenate([document_probabilities(net, group)
+                                for group in text_groups([t for t, ok in zip(texts, lettered) if ok])])
             languages[lettered] = np.array(net.languages, dtype=object)[p.argmax(axis=1)]
             scores[lettered] = np.clip(p.max(axis=1), 0, 1)
         return pd.DataFrame({"lang_pred": languages, "score": scores})

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-QUERIES = 128
+QUERIES = 64
 
 
 class Links:

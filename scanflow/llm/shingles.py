@@ -6,7 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_SLAB = 1 << 21
+from scanflow.llm.common import text_groups
+
+_SLAB = 1 << 19
 _RNG = np.random.default_rng(20240229)
 _odd = lambda n: _RNG.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_VALUES, _BASE, _PLACES, _SHORT = _odd(256), _odd(1)[0], _odd(64), _odd(1)[0]
@@ -58,23 +60,13 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[ends] - sums[starts]) * _power(_DOWN, _INVERSE, starts)), starts
 
 
-def _slabs(texts: list[str]) -> Iterator[list[bytes]]:
-    group, size = [], 0
-    for text in texts:
-        group.append(text.encode("utf-8", "replace"))
-        size += len(group[-1])
-        if size >= _SLAB:
-            yield group
-            group, size = [], 0
-    yield group
-
-
 def shingle_sets(texts: list[str], width: int) -> Iterator[np.ndarray]:
     """The distinct shingles of ``width`` consecutive words of each text, as sorted hashes.
 
     A text with fewer words gives its whole sequence as one shingle, a text without words none.
     """
-    for group in _slabs(texts):
+    for part in text_groups(texts, _SLAB):
+        group = [text.encode("utf-8", "replace") for text in part]
         hashes, starts = word_hashes(b" ".join(group))
         lengths = np.array([len(b) + 1 for b in group], dtype=np.int64)
         bounds = np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)]))
