@@ -24,7 +24,7 @@ from scanflow.operators.components import connected_components
 from scanflow.session import stored
 
 #: Shingles of one block of a large family, and of the small families that share a task.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 600_000
 
 
 class PartScheme:
@@ -129,6 +129,7 @@ def _join_groups(members: DataFrame, docs: DataFrame, words: int, percent: int)
         frame = frame.sort_values("set_key", kind="stable")
         sets = np.empty(len(frame), dtype=object)
         sets[:] = list(shingle_sets(frame["text"].tolist(), words))
+        frame = frame[["set_key", "asks", "family"]]
         keys, asks = frame["set_key"].to_numpy(), frame["asks"].to_numpy()
         for at in frame.groupby("family").indices.values():
             links = link_sets(list(sets[at]), percent, Links(len(at)), np.flatnonzero(asks[at]))

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 
-QUERIES = 64
+#: Bytes of the table that says which query holds which member; it sets how many queries walk together.
+TABLE_BYTES = 48 << 20
 
 
 class Links:
@@ -49,8 +50,10 @@ def link_sets(sets: list[np.ndarray], percent: int, links: Links | None = None,
     sorted_sets = np.array(sorted(range(len(sets)), key=lambda i: lists[i].astype(">u4").tobytes()))
     held = np.array([len(x) for x in lists], dtype=np.int64)
 
-    for start in range(0, len(queries), QUERIES):
-        block = queries[start:start + QUERIES]
+    del inverse, ranked
+    together = min(1024, max(32, TABLE_BYTES // max(1, shared)))
+    for start in range(0, len(queries), together):
+        block = queries[start:start + together]
         contains = np.zeros((shared, len(block)), dtype=np.uint8)
         for column, q in enumerate(block):
             contains[lists[q], column] = 1
