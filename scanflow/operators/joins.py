@@ -5,40 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every executor.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join only if it has at most ``max_rows`` rows.
-
-    The count is one small job over a dimension table. Above the bound the
-    frame is returned unchanged and Spark plans a shuffled join (or converts
-    it at run time when adaptive execution sees a small side).
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def distinct_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Distinct rows of a dimension, broadcast when the size check allows it."""
-    return bounded_broadcast(df.distinct(), max_rows)
-
-
 def exam_order_pairs(exams: DataFrame, orders: DataFrame, on_exam_id: bool = False) -> DataFrame:
     """Pair distinct exam rows with distinct order rows.
 
     By default an exam pairs with every order row of equal ``order_id``; with
     ``on_exam_id`` the exam's ``exam_id`` is matched to ``order_id`` instead.
-    Both sides are deduplicated first: the partial aggregate before the
-    shuffle collapses repeated rows, then the join shuffles both sides on the
-    key (adaptive execution splits a skewed key). The two procedure columns
+    Rows without a key pair with nothing and are left out first. Each side is shuffled once, on the
+    key, which serves both the removal of repeated rows and the join. The two procedure columns
     are renamed ``performed_proc_id`` (the exam's) and ``ordered_proc_id``.
     """
-    e = exams.distinct().withColumnRenamed("proc_id", "performed_proc_id")
-    o = (orders.distinct()
+    key = "exam_id" if on_exam_id else "order_id"
+    e = (exams.where(F.col(key).isNotNull()).repartition(key).distinct()
+         .withColumnRenamed("proc_id", "performed_proc_id"))
+    o = (orders.where(F.col("order_id").isNotNull()).repartition("order_id").distinct()
          .withColumnRenamed("proc_id", "ordered_proc_id")
          .withColumnRenamed("order_id", "o_order_id"))
-    key = "exam_id" if on_exam_id else "order_id"
     return e.join(o, e[key] == o["o_order_id"], "inner").drop("o_order_id")

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from scanflow.functions import to_end
 from scanflow.operators.joins import exam_order_pairs
-from scanflow.operators.sketches import heavy_hitters
 from scanflow.sources.tables import ImagingTables
 
 # Relative accuracy of percentile_approx: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the HyperLogLog++ distinct count.
 DISTINCT_RSD = 0.01
-# Counters per Misra-Gries summary: undercount at most n / 201.
-HEAVY_HITTER_COUNTERS = 200
+# Items that the frequent-item summary tracks: counts are off by under n / 2500.
+TRACKED_ITEMS = 10_000
 
 
 def approx_turnaround_quantiles(t: ImagingTables) -> DataFrame:
@@ -42,6 +41,9 @@ def approx_distinct_patients_daily(t: ImagingTables) -> DataFrame:
 
 def approx_top_procedures(t: ImagingTables, share: float = 0.05) -> DataFrame:
     """Performed procedures holding at least ``share`` of all exam rows, from one pass."""
-    hits = heavy_hitters(t.exam, "proc_id", share, HEAVY_HITTER_COUNTERS)
-    return (hits.select(F.col("item").cast("int").alias("proc_id"), F.col("estimate").alias("exams"))
+    # At most 1 / share procedures qualify; estimates never fall below the true count.
+    top = F.expr(f"approx_top_k(proc_id, {int(2 / share) + 1}, {TRACKED_ITEMS})")
+    return (t.exam.agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+            .select("n", F.explode("top").alias("hit")).where(F.col("hit.count") >= share * F.col("n"))
+            .select(F.col("hit.item").alias("proc_id"), F.col("hit.count").alias("exams"))
             .orderBy(F.col("exams").desc(), "proc_id"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scanflow.functions import (iso_weekday, rounded_mean, rounded_ratio, scan, to_end, to_start,
                                 week_start)
-from scanflow.operators.joins import distinct_dimension, exam_order_pairs
+from scanflow.operators.joins import exam_order_pairs
 from scanflow.operators.tiles import histogram, nearest_rank, tile_first_rank, values_at_ranks
 from scanflow.sources.tables import ImagingTables
 
@@ -59,7 +59,7 @@ def wait_by_hour_of_day(t: ImagingTables) -> DataFrame:
 def sla_breach_rate(t: ImagingTables, minutes: int = 60) -> DataFrame:
     """Share of finished exams per department and priority above ``minutes`` to end."""
     pairs = (exam_order_pairs(t.exam.where(F.col("exam_end_dttm").isNotNull()), t.order)
-             .join(distinct_dimension(t.department), "department_id", "inner")
+             .join(t.department.distinct(), "department_id", "inner")
              .withColumn("to_end", to_end())
              .where(F.col("to_end").isNotNull()))
     return (pairs.groupBy(F.col("department_name").alias("department"),
@@ -198,7 +198,7 @@ def weekly_volume_change(t: ImagingTables) -> DataFrame:
 
 def modality_mix_by_department(t: ImagingTables) -> DataFrame:
     """Exam counts per department and modality of the performed procedure."""
-    proc = distinct_dimension(t.procedure.select("proc_id", "modality"))
+    proc = t.procedure.select("proc_id", "modality").distinct()
     pairs = t.exam.distinct().join(proc, "proc_id", "inner")
     return (pairs.groupBy("department_id", "modality")
             .agg(F.count(F.lit(1)).alias("exams"),

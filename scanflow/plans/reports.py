@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanflow.functions import day_range, rounded_mean, rounded_ratio, scan, to_end, to_start
-from scanflow.operators.joins import distinct_dimension, exam_order_pairs
+from scanflow.operators.joins import exam_order_pairs
 from scanflow.operators.tiles import histogram, holds_rank, nearest_rank, tile_first_rank
 from scanflow.sources.tables import ImagingTables
 
@@ -30,12 +30,12 @@ DEFAULT_DEPARTMENTS = ("Emergency Department CT", "Outpatient Imaging")
 
 
 def _with_department(pairs: DataFrame, t: ImagingTables) -> DataFrame:
-    return pairs.join(distinct_dimension(t.department), "department_id", "inner")
+    return pairs.join(t.department.distinct(), "department_id", "inner")
 
 
 def _with_procedure(pairs: DataFrame, t: ImagingTables, which: str) -> DataFrame:
     """Join the procedure dimension on the ordered or performed procedure id."""
-    proc = distinct_dimension(t.procedure).withColumnRenamed("proc_id", which)
+    proc = t.procedure.distinct().withColumnRenamed("proc_id", which)
     return pairs.join(proc, which, "inner")
 
 
@@ -152,7 +152,7 @@ def department_comparison(t: ImagingTables,
     The mean covers finished exams; the counts cover all exams of the
     department, finished or not.
     """
-    dept = distinct_dimension(t.department.where(F.col("department_name").isin(list(departments))))
+    dept = t.department.where(F.col("department_name").isin(list(departments))).distinct()
     pairs = exam_order_pairs(t.exam, t.order).join(dept, "department_id", "inner")
     return (pairs.groupBy(F.col("department_name").alias("department"))
             .agg(rounded_mean(to_end()).alias("avg_total_order_time"),
@@ -195,7 +195,7 @@ def stat_sla_violations(t: ImagingTables, minutes: int = 60, start: str = "2025-
 def department_day_count(t: ImagingTables, department: str = "Emergency Department CT",
                          day: str = "2025-11-29") -> DataFrame:
     """Exams that ended on ``day`` in ``department``; no row when there are none."""
-    dept = distinct_dimension(t.department.where(F.col("department_name") == department))
+    dept = t.department.where(F.col("department_name") == department).distinct()
     exams = t.exam.where(day_range("exam_end_dttm", day, day)).distinct()
     return (exams.join(dept, "department_id", "inner")
             .groupBy(F.col("department_name").alias("department"),
@@ -216,7 +216,7 @@ def top_procedures(t: ImagingTables, k: int = 5) -> DataFrame:
 
     Ties go to the name whose smallest procedure id is lower.
     """
-    pairs = t.order.distinct().join(distinct_dimension(t.procedure), "proc_id", "inner")
+    pairs = t.order.distinct().join(t.procedure.distinct(), "proc_id", "inner")
     return (pairs.groupBy(F.col("proc_name").alias("ct_exam_name"))
             .agg(F.count(F.lit(1)).alias("total_exams_ordered"),
                  F.min("proc_id").alias("_first_id"))

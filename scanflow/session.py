@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -70,9 +71,10 @@ def stored(df: DataFrame) -> DataFrame:
 def store_root(spark: SparkSession, dataset_root: str) -> str:
     """Folder where jobs keep their stored tables for one source dataset.
 
-    It lies in the session's warehouse, one sub-folder per source dataset, so
-    runs over different datasets never mix.
+    It lies in the session's warehouse. Its name holds the last part of the dataset's path and a hash of
+    the whole path, so datasets whose folders share a name never mix.
     """
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    label = os.path.basename(os.path.normpath(dataset_root)) or "data"
+    path = os.path.normpath(dataset_root)
+    label = f"{os.path.basename(path) or 'data'}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
     return f"{warehouse.rstrip('/')}/scanflow/{label}"

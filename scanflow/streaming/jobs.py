@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scanflow.functions import to_end
-from scanflow.operators.joins import bounded_broadcast
 from scanflow.session import checkpoint_dir
 from scanflow.sources.exam_export import EXAM_COLUMNS, parse_exam_lines
 from scanflow.sources.tables import SCHEMAS
@@ -91,7 +90,7 @@ def daily_volume_batch(store: str):
         days = rows.select("end_date").distinct()
         if _exists(spark, seen_path):
             seen = (spark.read.parquet(seen_path).where(F.col("batch_id") != batch_id)
-                    .join(bounded_broadcast(days), "end_date", "left_semi"))
+                    .join(days, "end_date", "left_semi"))
             cond = [rows[c].eqNullSafe(seen[c]) for c in EXAM_COLUMNS]
             rows = rows.join(seen, cond, "left_anti")
         checkpoint_dir(spark)
@@ -99,7 +98,7 @@ def daily_volume_batch(store: str):
         _write_partitions(new_rows, seen_path, ["end_date", "batch_id"])
         touched = new_rows.select("end_date").distinct()
         counts = (spark.read.parquet(seen_path)
-                  .join(bounded_broadcast(touched), "end_date", "left_semi")
+                  .join(touched, "end_date", "left_semi")
                   .groupBy(F.col("end_date").alias("ct_exam_date"))
                   .agg(F.count(F.lit(1)).alias("total_exams"))
                   .checkpoint(eager=True))

@@ -40,6 +40,14 @@ def test_heavy_hitter_with_null_and_skew(spark):
     assert None in got and abs(got[None] - nulls) <= 30
 
 
+def test_procedure_at_the_share_is_found_among_many(spark):
+    # Made-up exam rows: one of 201 procedures holds exactly a twentieth of all rows.
+    rows = [(i, 0 if i % 20 == 0 else 1 + i % 200) for i in range(40_000)]
+    exam = spark.createDataFrame(rows, "exam_id bigint, proc_id int")
+    top = approximate.approx_top_procedures(ImagingTables(spark, frames={"imaging_exam": exam})).collect()
+    assert [(r.proc_id, r.exams) for r in top] == [(0, 2000)]
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01"])
 def test_distinct_patients_within_error(spark, dataset):
     t = read_tables(spark, os.path.join(data_dir(), dataset))
