@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scanflow.plans import approximate, feeds, loading, models, operations, patients, quality, reports
-from scanflow.sources.tables import SCHEMAS
-from scanflow.streaming import jobs as streams
 from scanflow.session import store_root
+from scanflow.sources.exam_export import parse_exam_lines
 from scanflow.sources.tables import read_tables
+from scanflow.streaming import jobs as streams
 
 
 def start_wait_by_department_priority(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +192,31 @@ def patient_imaging_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_exam_updates(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.merge_exam_updates(read_tables(spark, root))
+    """Merges the update feed into the stored exam table and returns that table."""
+    return feeds.store_merged_exams(read_tables(spark, root), f"{store_root(spark, root)}/merge")
+
+
+def exam_update_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.exam_update_reconciliation(read_tables(spark, root))
+
+
+def build_exam_history(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the history of all exams and returns it."""
+    history, path = feeds.exam_history(read_tables(spark, root)), f"{store_root(spark, root)}/exam_history"
+    history.write.mode("overwrite").parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def merge_duplicate_patients(spark: SparkSession, root: str) -> DataFrame:
+    return patients.merge_duplicate_patients(read_tables(spark, root), f"{store_root(spark, root)}/persons")
+
+
+def department_turnaround_trend(spark: SparkSession, root: str) -> DataFrame:
+    return operations.department_turnaround_trend(read_tables(spark, root))
+
+
+def scanner_idle_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return operations.scanner_idle_gaps(read_tables(spark, root))
 
 
 def exam_status_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -251,45 +275,21 @@ def load_imaging_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_exam_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Parses the export lines, storing the increment, bad lines and rejected files."""
-    parsed = loading.parse_exam_csv_export(read_tables(spark, root))
-    return loading.write_parsed_export(parsed, f"{store_root(spark, root)}/export")
-
-
-def _stored_exam_copy(spark: SparkSession, root: str, folder: str) -> str:
-    """Path of a job's stored exam table, seeded from the dataset's exams on first use."""
-    path = f"{store_root(spark, root)}/{folder}/imaging_exam"
-    if not loading._path_exists(spark, path):
-        read_tables(spark, root).exam.write.mode("overwrite").parquet(path)
-    return path
+    return loading.write_parsed_export(read_tables(spark, root), f"{store_root(spark, root)}/export")
 
 
 def append_exam_increment(spark: SparkSession, root: str) -> DataFrame:
-    """Appends the parsed export to a stored exam table; returns the accepted rows.
-
-    The accepted rows are decided against the dataset's exam table, so the
-    result is the same on every run, while the stored table receives each
-    row once however often the job runs.
-    """
+    """Appends the parsed export to a stored exam table; returns the accepted rows."""
     t = read_tables(spark, root)
-    increment = loading.parse_exam_csv_export(t).exams
-    exam_path = _stored_exam_copy(spark, root, "append")
-    loading.store_increment(t, increment, exam_path, f"{store_root(spark, root)}/append/refused")
-    return loading.append_exam_increment(t, increment)
+    return loading.store_increment(t, parse_exam_lines(t.exam_csv_lines).exams,
+                                   f"{store_root(spark, root)}/append", "exam_export")
 
 
 def refresh_daily_volume_after_append(spark: SparkSession, root: str) -> DataFrame:
-    """Appends the parsed export, then recounts only the days it touches."""
-    t = read_tables(spark, root)
-    store = f"{store_root(spark, root)}/refresh"
-    exam_path = _stored_exam_copy(spark, root, "refresh")
-    daily_path = f"{store}/daily_volume"
-    if not loading._path_exists(spark, daily_path):
-        stored = spark.read.schema(SCHEMAS["imaging_exam"]).parquet(exam_path)
-        loading.write_daily_volume(loading.daily_volume_of(stored), daily_path)
-    increment = loading.parse_exam_csv_export(t).exams
-    loading.store_increment(t, increment, exam_path, f"{store}/refused")
-    accepted = loading.append_exam_increment(t, increment)
-    return loading.refresh_daily_volume(spark, exam_path, daily_path, accepted)
+    """Appends the parsed export, then updates only the days it touches."""
+    t, store = read_tables(spark, root), f"{store_root(spark, root)}/refresh"
+    appended = loading.store_increment(t, parse_exam_lines(t.exam_csv_lines).exams, store, "exam_export")
+    return loading.refresh_daily_volume(t, appended, store, "exam_export")
 
 
 def build_exam_fact(spark: SparkSession, root: str) -> DataFrame:

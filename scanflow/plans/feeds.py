@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from scanflow.functions import ntz_literal, seconds_between
 from scanflow.operators.ranking import previous_in_order, with_global_rank
+from scanflow.sources.parts import part_complete, read_parts, write_part
 from scanflow.sources.tables import ImagingTables
 
 UPDATE_FIELDS = ("exam_status", "exam_start_dttm", "exam_end_dttm")
 LATE_SECONDS = 3600
+MERGED_SCHEMA = ("exam_id bigint, order_id bigint, proc_id int, department_id int, exam_start_dttm timestamp_ntz, "
+                 "exam_end_dttm timestamp_ntz, exam_status string, last_update_id bigint")
 
 
 def unique_updates(updates: DataFrame) -> DataFrame:
@@ -31,28 +34,57 @@ def unique_updates(updates: DataFrame) -> DataFrame:
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Winning update per exam: columns exam_id, update_id, the new values, event_time."""
     best = F.max(F.struct("event_time", "update_id", *UPDATE_FIELDS)).alias("_w")
-    return (unique_updates(updates).groupBy("exam_id").agg(best)
+    return (updates.groupBy("exam_id").agg(best)
             .select("exam_id", "_w.update_id", *[f"_w.{c}" for c in UPDATE_FIELDS], "_w.event_time"))
 
 
 def apply_updates(exams: DataFrame, winners: DataFrame) -> DataFrame:
-    """Distinct exam rows with the winning update's values, nulls included."""
-    w = winners.select("exam_id", F.col("update_id").alias("last_update_id"),
+    """Exam rows with the winning update's values, nulls included.
+
+    A row without a winning update stays as it is, with the ``last_update_id`` it has, if any.
+    """
+    w = winners.select("exam_id", F.col("update_id").alias("_new_update_id"),
                        *[F.col(c).alias("_new_" + c) for c in UPDATE_FIELDS])
-    base = exams.drop("last_update_id") if "last_update_id" in exams.columns else exams
-    joined = base.distinct().join(w, "exam_id", "left")
-    has = F.col("last_update_id").isNotNull()
+    if "last_update_id" not in exams.columns:
+        exams = exams.withColumn("last_update_id", F.lit(None).cast("bigint"))
+    joined = exams.join(w, "exam_id", "left")
+    has = F.col("_new_update_id").isNotNull()
     return joined.select(
         "exam_id", "order_id", "proc_id", "department_id",
         *[F.when(has, F.col("_new_" + c)).otherwise(F.col(c)).alias(c) for c in UPDATE_FIELDS],
-        "last_update_id").select(
+        F.coalesce("_new_update_id", "last_update_id").alias("last_update_id")).select(
         "exam_id", "order_id", "proc_id", "department_id", "exam_start_dttm", "exam_end_dttm",
         "exam_status", "last_update_id")
 
 
 def merge_exam_updates(t: ImagingTables) -> DataFrame:
     """The exam table with the latest change per exam upserted from the feed."""
-    return apply_updates(t.exam, latest_updates(t.exam_update))
+    return apply_updates(t.exam.distinct(), latest_updates(t.exam_update))
+
+
+def store_merged_exams(t: ImagingTables, store: str) -> DataFrame:
+    """Merge the feed into the stored exam table and quarantine updates for unknown exams.
+
+    The table starts with the bundle's distinct exams. A merge that changes anything writes the whole table
+    as its next version, so readers always find a complete one; a feed already merged writes nothing.
+    """
+    path, version = f"{store}/imaging_exam", 0
+    while part_complete(t.spark, path, version + 1):
+        version += 1
+    winners = latest_updates(t.exam_update)
+    exams = t.exam.distinct()
+    if version:
+        exams = _merged_version(t, path, version)
+        news = exams.join(winners, "exam_id").where(~F.col("update_id").eqNullSafe(F.col("last_update_id")))
+        if news.isEmpty():
+            return exams
+    write_part(unknown_exam_updates(t), f"{store}/quarantine", version + 1)
+    write_part(apply_updates(exams, winners), path, version + 1)
+    return _merged_version(t, path, version + 1)
+
+
+def _merged_version(t: ImagingTables, path: str, version: int) -> DataFrame:
+    return read_parts(t.spark, path, MERGED_SCHEMA).where(F.col("part") == str(version)).drop("part")
 
 
 def unknown_exam_updates(t: ImagingTables) -> DataFrame:
@@ -65,7 +97,7 @@ def exam_status_as_of(t: ImagingTables, as_of: str | dt.datetime = "2025-12-01 0
     """Each exam's status as known at ``as_of``: updates that happened and arrived by then."""
     cutoff = ntz_literal(as_of)
     known = t.exam_update.where((F.col("event_time") <= cutoff) & (F.col("received_time") <= cutoff))
-    merged = apply_updates(t.exam, latest_updates(known))
+    merged = apply_updates(t.exam.distinct(), latest_updates(known))
     return merged.select("exam_id", "exam_status", "last_update_id")
 
 
@@ -95,3 +127,42 @@ def status_transition_counts(t: ImagingTables) -> DataFrame:
                      F.col("exam_status").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("transitions"))
             .orderBy(F.col("transitions").desc(), "from_status", "to_status"))
+
+
+def exam_update_reconciliation(t: ImagingTables, window_hours: int = 24) -> DataFrame:
+    """Exams whose stored status differs from their latest update, received long enough ago to be merged.
+
+    An update is due when it arrived at least ``window_hours`` before the newest arrival of the whole feed.
+    """
+    fields = ("event_time", "update_id", "exam_status", "source_system", "received_time")
+    latest = t.exam_update.groupBy("exam_id").agg(F.max(F.struct(*fields)).alias("u"))
+    newest = t.exam_update.agg(F.max("received_time").alias("_newest"))
+    due = latest.join(F.broadcast(newest), F.col("u.received_time")
+                      <= F.col("_newest") - F.expr(f"INTERVAL {int(window_hours)} HOURS"))
+    stored_status = t.exam.select("exam_id", F.col("exam_status").alias("stored_status")).distinct()
+    return (stored_status.join(due, "exam_id")
+            .where(~F.col("stored_status").eqNullSafe(F.col("u.exam_status")))
+            .select("exam_id", "stored_status", "u.update_id", F.col("u.exam_status").alias("feed_status"),
+                    "u.source_system", "u.received_time"))
+
+
+def exam_history(t: ImagingTables) -> DataFrame:
+    """Every state each exam has had, with the period in which it held.
+
+    The stored state holds until the first update; each update holds until the exam's next one. Of updates
+    with equal event times only the largest update id counts. Updates are ranked backwards in time over all
+    exams at once, so an exam with very many updates is spread over tasks.
+    """
+    known = t.exam.select("exam_id").distinct()
+    updates = (t.exam_update.groupBy("exam_id", "event_time")
+               .agg(F.max(F.struct("update_id", *UPDATE_FIELDS)).alias("u"))
+               .select("exam_id", "event_time", "u.*").join(known, "exam_id", "left_semi"))
+    ranked = with_global_rank(updates, ["exam_id", F.col("event_time").desc()])
+    changes = previous_in_order(ranked, "exam_id", ["event_time"]).select(
+        "exam_id", "update_id", *UPDATE_FIELDS, F.col("event_time").alias("valid_from"),
+        F.col("prev_event_time").alias("valid_to"))
+    first = updates.groupBy("exam_id").agg(F.min("event_time").alias("valid_to"))
+    initial = t.exam.distinct().join(first, "exam_id", "left").select(
+        "exam_id", F.lit(None).cast("bigint").alias("update_id"), *UPDATE_FIELDS,
+        F.lit(None).cast("timestamp_ntz").alias("valid_from"), "valid_to")
+    return initial.unionByName(changes)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanflow.functions import (iso_weekday, rounded_mean, rounded_ratio, scan, to_end, to_start,
+from scanflow.functions import (iso_weekday, minutes_between, rounded_mean, rounded_ratio, scan, to_end, to_start,
                                 week_start)
 from scanflow.operators.joins import exam_order_pairs
 from scanflow.operators.tiles import histogram, nearest_rank, tile_first_rank, values_at_ranks
@@ -285,3 +285,40 @@ def hourly_backlog(t: ImagingTables) -> DataFrame:
             .select("department_id", "hour_start", "waiting",
                     F.col("flagged_waiting").alias("stat_waiting"))
             .orderBy("department_id", "hour_start"))
+
+
+def department_turnaround_trend(t: ImagingTables) -> DataFrame:
+    """Median order-to-end minutes per department and week, and the change from the week before.
+
+    Weeks start on Monday. The change is null when the department finished nothing in the week before.
+    """
+    pairs = _finished_pairs(t).withColumn("week_start", week_start("exam_end_dttm"))
+    hist = histogram(pairs, "to_end", ["department_id", "week_start"])
+    weeks = values_at_ranks(hist, "to_end", ["department_id", "week_start"],
+                            {"median_to_end": nearest_rank(F.col("_n"), 0.5)})
+    by_week = Window.partitionBy("department_id").orderBy("week_start")
+    previous = F.when(F.lag("week_start").over(by_week) == F.date_sub("week_start", 7),
+                      F.lag("median_to_end").over(by_week))
+    return (weeks.withColumn("prev_median", previous)
+            .select("department_id", "week_start", F.col("_n").alias("finished"), "median_to_end", "prev_median",
+                    (F.col("median_to_end") - F.col("prev_median")).alias("change")))
+
+
+def scanner_idle_gaps(t: ImagingTables, minutes: int = 30) -> DataFrame:
+    """Times of over ``minutes`` within one day in which a department had scans before and after but none running.
+
+    A scan takes part in every day it touches, cut to that day. Scans that start at one moment count as
+    the longest of them, so a department and day never hold more rows than different start times.
+    """
+    scans = t.exam.where(F.col("exam_end_dttm") > F.col("exam_start_dttm"))
+    days = F.explode(F.sequence(F.to_date("exam_start_dttm"), F.to_date("exam_end_dttm")))
+    midnight = F.col("idle_date").cast("timestamp_ntz")
+    pieces = (scans.select("department_id", "exam_start_dttm", "exam_end_dttm", days.alias("idle_date"))
+              .groupBy("department_id", "idle_date", F.greatest("exam_start_dttm", midnight).alias("gap_end"))
+              .agg(F.max(F.least("exam_end_dttm", midnight + F.expr("INTERVAL 1 DAY"))).alias("_end")))
+    before = (Window.partitionBy("department_id", "idle_date").orderBy("gap_end")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (pieces.withColumn("gap_start", F.max("_end").over(before))
+            .withColumn("gap_minutes", minutes_between("gap_start", "gap_end"))
+            .where(F.col("gap_minutes") > minutes)
+            .select("department_id", "idle_date", "gap_start", "gap_end", "gap_minutes"))

@@ -103,3 +103,31 @@ def repeat_imaging_within_30_days(t: ImagingTables,
             .select("exam_id", "pat_id", "proc_id", "previous_exam_id",
                     minutes_between("_prev_end", "_start").alias("gap_minutes"))
             .orderBy("pat_id", "proc_id", "exam_id"))
+
+
+def merge_duplicate_patients(t: ImagingTables, store: str) -> DataFrame:
+    """One row per real person, with their registrations and orders.
+
+    Writes three tables under ``store``: ``person_of`` maps every patient id to its person, ``patient`` holds
+    one record per person, and ``imaging_order`` names persons instead of registrations. Orders of unknown
+    patients keep their id.
+    """
+    spark = t.spark
+    clusters = duplicate_patient_clusters(t).select("pat_id", "cluster_id")
+    (t.patient.select("pat_id").distinct().join(clusters, "pat_id", "left")
+     .select("pat_id", F.coalesce("cluster_id", "pat_id").alias("person_id"))
+     .write.mode("overwrite").parquet(f"{store}/person_of"))
+    person_of = spark.read.schema("pat_id bigint, person_id bigint").parquet(f"{store}/person_of")
+
+    details = ["pat_mrn_id", "pat_name", "dob", "sex"]
+    (t.patient.join(person_of, "pat_id").groupBy(F.col("person_id").alias("pat_id"))
+     .agg(*[F.min(c).alias(c) for c in details]).write.mode("overwrite").parquet(f"{store}/patient"))
+    (t.order.join(person_of, "pat_id", "left").withColumn("pat_id", F.coalesce("person_id", "pat_id"))
+     .select(t.order.columns).write.mode("overwrite").parquet(f"{store}/imaging_order"))
+
+    registrations = person_of.groupBy("person_id").agg(F.count(F.lit(1)).alias("registrations"))
+    orders = (spark.read.schema(t.order.schema).parquet(f"{store}/imaging_order")
+              .groupBy(F.col("pat_id").alias("person_id")).agg(F.count_distinct("order_id").alias("orders")))
+    persons = spark.read.schema(t.patient.schema).parquet(f"{store}/patient").withColumnRenamed("pat_id", "person_id")
+    return (persons.join(registrations, "person_id").join(orders, "person_id", "left")
+            .select("person_id", "registrations", F.coalesce("orders", F.lit(0)).alias("orders"), *details))

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -245,3 +247,28 @@ def longest_waiting_patients(t: ImagingTables, k: int = 10) -> DataFrame:
             .agg(F.max(to_start()).alias("wait_time_min"))
             .orderBy(F.col("wait_time_min").desc_nulls_last(), F.col("patient").asc_nulls_last())
             .limit(k))
+
+
+#: The reports of the original department analysis, in its order.
+ANALYSIS = (start_wait_by_department_priority, decile_threshold, decile_outliers, turnaround_by_procedure,
+            contrast_throughput, cancellation_rate, department_comparison, daily_volume, sla_violations,
+            department_day_count, start_wait_by_procedure, top_procedures, max_turnaround_by_procedure,
+            longest_waiting_patients)
+
+
+def whole_analysis(t: ImagingTables) -> DataFrame:
+    """All reports of the department analysis in one long table: a row per report row and measure.
+
+    Text, dates and exam ids of a report row become its labels, every other column a measure.
+    """
+    frames = []
+    for report in ANALYSIS:
+        rows = report(t)
+        labels = [name for name, kind in rows.dtypes if kind in ("string", "date") or name == "exam_id"]
+        measures = [name for name in rows.columns if name not in labels]
+        named = [(F.col(labels[i]) if i < len(labels) else F.lit(None)).cast("string").alias(f"label_{i + 1}")
+                 for i in range(3)]
+        long = rows.select(*named, *[F.col(m).cast("double").alias(m) for m in measures]).unpivot(
+            ["label_1", "label_2", "label_3"], measures, "measure", "value")
+        frames.append(long.select(F.lit(report.__name__).alias("report"), "*"))
+    return reduce(DataFrame.unionByName, frames)

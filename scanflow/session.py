@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on. Wall-clock timestamps are stored without a
 # zone; UTC keeps any zone-aware conversion the identity.
@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streams keep their state for good; RocksDB holds it on disk instead of in memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -71,10 +74,16 @@ def stored(df: DataFrame) -> DataFrame:
 def store_root(spark: SparkSession, dataset_root: str) -> str:
     """Folder where jobs keep their stored tables for one source dataset.
 
-    It lies in the session's warehouse. Its name holds the last part of the dataset's path and a hash of
-    the whole path, so datasets whose folders share a name never mix.
+    It lies in the session's warehouse. Its name holds the last part of the dataset's path and a hash of the
+    names, sizes and times of all its files. Datasets never mix, and a dataset whose files changed starts anew.
     """
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    unset = warehouse.removeprefix("file:") == os.path.join(os.getcwd(), "spark-warehouse")
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.sql.warehouse.dir must name a shared folder on a cluster")
     path = os.path.normpath(dataset_root)
-    label = f"{os.path.basename(path) or 'data'}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
-    return f"{warehouse.rstrip('/')}/scanflow/{label}"
+    # Only names, sizes and times are read here, never the contents.
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(dataset_root)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    state = files.agg(F.bit_xor("file")).first()[0] or 0
+    return f"{warehouse}/scanflow/{os.path.basename(path) or 'data'}-{state & (2**64 - 1):016x}"

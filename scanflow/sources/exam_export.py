@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 # The header line every export file starts with.
 EXPORT_HEADER = "EXAM_ID,ORDER_ID,PROC_ID,DEPARTMENT_ID,EXAM_START_DTTM,EXAM_END_DTTM,EXAM_STATUS"
 NULL_TOKEN = "NULL"
+WRONG_HEADER = "wrong header"
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 INTEGER_PATTERN = r"^-?\d+$"
 EXAM_COLUMNS = ("exam_id", "order_id", "proc_id", "department_id", "exam_start_dttm",
@@ -53,28 +54,18 @@ def _as_timestamp(text: Column) -> tuple[Column, Column]:
     return typed, bad
 
 
-def parse_exam_lines(lines: DataFrame) -> ParsedExport:
-    """Split export lines into typed exams, quarantined bad lines and rejected files.
+def tag_exam_lines(lines: DataFrame) -> DataFrame:
+    """Every line after its file's header, typed, with the ``reason`` why it is bad or null.
 
-    Lines are hash-partitioned by file once; dropping redelivered copies of
-    a line and finding each file's first line then need no further shuffle.
-    Files are at most a few hundred lines, so a window per file is small.
+    Files with a wrong header keep all their lines, with reason ``wrong header``. Lines are
+    hash-partitioned by file once. Files are at most a few hundred lines, so a window per file is small.
     """
     clean = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "\r$", "")
-    by_file = (lines.repartition("file_name")
-               .dropDuplicates(["file_name", "line_no"])
-               .withColumn("text", clean)
-               .where(F.col("text") != ""))
     first = Window.partitionBy("file_name")
-    with_header = (by_file
+    with_header = (lines.withColumn("text", clean).where(F.col("text") != "")
                    .withColumn("_header_no", F.min("line_no").over(first))
-                   .withColumn("_header", F.min_by("text", "line_no").over(first)))
-    good_file = F.col("_header") == EXPORT_HEADER
-    rejected = (with_header.where(~good_file).groupBy("file_name")
-                .agg(F.first("_header").alias("header"), F.count(F.lit(1)).alias("lines"))
-                .withColumn("reason", F.lit("wrong header")))
-
-    body = with_header.where(good_file & (F.col("line_no") > F.col("_header_no")))
+                   .withColumn("header", F.min_by("text", "line_no").over(first)))
+    good_file = F.col("header") == EXPORT_HEADER
     parts = F.split(F.col("text"), ",", -1)
     exam_id, bad_exam = _as_int(_field(parts, 0), "bigint")
     order_id, bad_order = _as_int(_field(parts, 1), "bigint")
@@ -82,15 +73,29 @@ def parse_exam_lines(lines: DataFrame) -> ParsedExport:
     dept_id, bad_dept = _as_int(_field(parts, 3), "int")
     start, bad_start = _as_timestamp(_field(parts, 4))
     end, bad_end = _as_timestamp(_field(parts, 5))
-    reason = (F.when(F.size(parts) != 7, F.lit("field count"))
+    reason = (F.when(~good_file, F.lit(WRONG_HEADER))
+              .when(F.size(parts) != 7, F.lit("field count"))
               .when(bad_exam | bad_order | bad_proc | bad_dept, F.lit("bad integer"))
               .when(bad_start | bad_end, F.lit("bad timestamp")))
-    typed = body.select(
-        "file_name", "line_no", "text", reason.alias("reason"),
+    return with_header.where(~good_file | (F.col("line_no") > F.col("_header_no"))).select(
+        "file_name", "line_no", "header", "text", reason.alias("reason"),
         exam_id.alias("exam_id"), order_id.alias("order_id"), proc_id.alias("proc_id"),
         dept_id.alias("department_id"), start.alias("exam_start_dttm"),
         end.alias("exam_end_dttm"), _field(parts, 6).alias("exam_status"))
-    exams = typed.where(F.col("reason").isNull()).select("file_name", "line_no", *EXAM_COLUMNS)
-    bad = typed.where(F.col("reason").isNotNull()).select(
+
+
+def split_lines(tagged: DataFrame) -> ParsedExport:
+    """Typed exams, bad lines and rejected files among tagged lines."""
+    wrong_header = F.col("reason") == WRONG_HEADER
+    exams = tagged.where(F.col("reason").isNull()).select("file_name", "line_no", *EXAM_COLUMNS)
+    bad = tagged.where(F.col("reason").isNotNull() & ~wrong_header).select(
         "file_name", "line_no", F.col("text").alias("line"), "reason")
+    rejected = (tagged.where(wrong_header).groupBy("file_name")
+                .agg(F.first("header").alias("header"), F.count(F.lit(1)).alias("lines"))
+                .withColumn("reason", F.lit(WRONG_HEADER)))
     return ParsedExport(exams, bad, rejected)
+
+
+def parse_exam_lines(lines: DataFrame) -> ParsedExport:
+    """Split export lines into typed exams, quarantined bad lines and rejected files."""
+    return split_lines(tag_exam_lines(lines))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LONG, _INT, _STR = T.LongType(), T.IntegerType(), T.StringType()
@@ -104,3 +105,26 @@ class ImagingTables:
 def read_tables(spark: SparkSession, root: str) -> ImagingTables:
     """Bundle of the imaging tables stored under ``root``."""
     return ImagingTables(spark, root)
+
+
+def tables_in_namespace(spark: SparkSession, namespace: str) -> ImagingTables:
+    """Bundle of the five imaging tables declared in a catalog namespace, as a load leaves them."""
+    return ImagingTables(spark, frames={name: spark.table(f"`{namespace}`.`{name}`") for name in IMAGING_TABLES})
+
+
+def read_csv_tables(spark: SparkSession, root: str) -> ImagingTables:
+    """Bundle of the five imaging tables delivered as comma-separated files at ``{root}/{table}.csv``.
+
+    Columns come in declared order below a header line. Empty fields and the word ``NULL`` are null, and so are
+    values that don't read as their column's type. Quoted text may hold commas, quotes and line breaks, so
+    Spark reads each file in one task: deliver a large table as a folder of many files.
+    """
+    frames = {}
+    for name in IMAGING_TABLES:
+        schema = SCHEMAS[name]
+        text = T.StructType([T.StructField(f.name, _STR) for f in schema])
+        rows = (spark.read.schema(text).option("header", True).option("multiLine", True).option("escape", '"')
+                .option("enforceSchema", True).csv(f"{root.rstrip('/')}/{name}.csv"))
+        frames[name] = rows.select(*[F.when(~F.col(f.name).isin("", "NULL"), F.col(f.name)).try_cast(f.dataType)
+                                     .alias(f.name) for f in schema])
+    return ImagingTables(spark, frames=frames)

@@ -1,18 +1,13 @@
 """Streaming jobs: daily volume, latest exam state, STAT SLA alerts, export ingest.
 
-Each job reads a file stream and applies every micro-batch with
-``foreachBatch`` to stored Parquet tables. State lives in those tables,
-not in executor memory, so it grows with the data without limits on
-lateness or order: a row that arrives weeks late still finds what it
-needs. Progress is checkpointed beside the stored tables (on the cluster's
-shared storage), so a restart resumes after the last committed batch.
-
-A batch replayed after a failure must not apply twice. Rows a batch adds
-are written under a ``batch_id`` partition in overwrite mode, so a replay
-replaces its own earlier attempt, and every "have we seen this?" check
-excludes the current batch's partition. Tables that are rewritten rather
-than appended (counts, latest state) are recomputed from stored rows and
-are the same however often a batch runs.
+Spark keeps the running state (rows counted, latest update per exam) in its state store and restores it
+after a stop. Every micro-batch writes only what it changed, as one part of a stored table, and a batch
+that runs again after a failure replaces its own part. Readers take the newest value of each key. Work
+per batch thus follows the batch, not the history, and no stored row is ever rewritten in place.
+
+Progress lies beside the stored tables: both must live on the cluster's shared storage and go together.
+Rows may arrive however late, so state is kept for good; use the RocksDB state store, as
+``build_session`` does, to hold it on disk.
 """
 
 from __future__ import annotations
@@ -24,12 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scanflow.functions import to_end
-from scanflow.session import checkpoint_dir
-from scanflow.sources.exam_export import EXAM_COLUMNS, parse_exam_lines
+from scanflow.session import stored
+from scanflow.sources.exam_export import EXAM_COLUMNS, split_lines, tag_exam_lines
+from scanflow.sources.parts import read_parts, write_part
 from scanflow.sources.tables import SCHEMAS
 
-STATE_BUCKETS = 64
 STAT = "STAT"
+STATE_FIELDS = ("update_id", "exam_status", "exam_start_dttm", "exam_end_dttm")
+
+DAILY_SCHEMA = "ct_exam_date date, total_exams bigint"
+STATE_SCHEMA = ("exam_id bigint, update_id bigint, exam_status string, exam_start_dttm timestamp_ntz, "
+                "exam_end_dttm timestamp_ntz, event_time timestamp_ntz")
+ALERT_SCHEMA = "exam_id bigint, update_id bigint, to_end bigint"
+INGEST_SCHEMA = ("file_name string, line_no int, exam_id bigint, order_id bigint, proc_id int, department_id int, "
+                 "exam_start_dttm timestamp_ntz, exam_end_dttm timestamp_ntz, exam_status string")
 
 
 def stream_source(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -49,197 +52,118 @@ def stream_source(spark: SparkSession, path: str, table: str, max_files: int | N
     return reader.parquet(path)
 
 
-def default_checkpoint(spark: SparkSession, name: str, store: str) -> str:
-    """Progress folder of a stream, kept beside the tables it maintains.
-
-    Progress and stored state must live and go together: a stream resumed
-    from old progress over an emptied store would skip rows it never stored.
-    """
-    return f"{store.rstrip('/')}/_progress/{name}"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def _run(stream: DataFrame, apply, checkpoint: str, once: bool = True) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start() if once else writer.start()
-    if once:
-        query.awaitTermination()
+def _run(stream: DataFrame, apply, store: str, name: str, once: bool, mode: str = "append") -> StreamingQuery:
+    """Start a stream whose progress lies at ``{store}/_progress/{name}``; with ``once`` wait for its end."""
+    writer = (stream.writeStream.foreachBatch(apply).outputMode(mode)
+              .option("checkpointLocation", f"{store.rstrip('/')}/_progress/{name}"))
+    if not once:
+        return writer.start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
     return query
 
 
-def _write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
-
-
 # ---------------------------------------------------------------- daily volume
 
-def daily_volume_batch(store: str):
-    """foreachBatch function keeping ``{store}/daily_volume`` equal to the daily count."""
-    seen_path, daily_path = f"{store}/finished_rows", f"{store}/daily_volume"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = (batch.where(F.col("exam_end_dttm").isNotNull()).select(*EXAM_COLUMNS).distinct()
-                .withColumn("end_date", F.to_date("exam_end_dttm")))
-        days = rows.select("end_date").distinct()
-        if _exists(spark, seen_path):
-            seen = (spark.read.parquet(seen_path).where(F.col("batch_id") != batch_id)
-                    .join(days, "end_date", "left_semi"))
-            cond = [rows[c].eqNullSafe(seen[c]) for c in EXAM_COLUMNS]
-            rows = rows.join(seen, cond, "left_anti")
-        checkpoint_dir(spark)
-        new_rows = rows.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
-        _write_partitions(new_rows, seen_path, ["end_date", "batch_id"])
-        touched = new_rows.select("end_date").distinct()
-        counts = (spark.read.parquet(seen_path)
-                  .join(touched, "end_date", "left_semi")
-                  .groupBy(F.col("end_date").alias("ct_exam_date"))
-                  .agg(F.count(F.lit(1)).alias("total_exams"))
-                  .checkpoint(eager=True))
-        _write_partitions(counts.select("total_exams", "ct_exam_date"), daily_path, ["ct_exam_date"])
-
-    return apply
-
-
-def run_daily_volume_stream(spark: SparkSession, source: str, store: str,
-                            checkpoint: str | None = None, max_files: int | None = None,
+def run_daily_volume_stream(spark: SparkSession, source: str, store: str, max_files: int | None = None,
                             once: bool = True) -> StreamingQuery:
-    """Stream exam rows from ``source`` and keep the stored daily volume current."""
-    ck = checkpoint or default_checkpoint(spark, "daily_volume", store)
-    return _run(stream_source(spark, source, "imaging_exam", max_files), daily_volume_batch(store), ck, once)
+    """Stream exam rows from ``source`` and store each day's count of distinct finished exams as it changes."""
+    counts = (stream_source(spark, source, "imaging_exam", max_files)
+              .where(F.col("exam_end_dttm").isNotNull()).select(*EXAM_COLUMNS).dropDuplicates()
+              .groupBy(F.to_date("exam_end_dttm").alias("ct_exam_date"))
+              .agg(F.count(F.lit(1)).alias("total_exams")))
+    return _run(counts, lambda batch, batch_id: write_part(batch, f"{store}/daily_volume", batch_id),
+                store, "daily_volume", once, mode="update")
 
 
 def read_stream_daily_volume(spark: SparkSession, store: str) -> DataFrame:
-    return (spark.read.schema("total_exams bigint, ct_exam_date date").parquet(f"{store}/daily_volume")
-            .select("ct_exam_date", "total_exams"))
+    """The daily volume so far. Counts only grow, so a day's largest count is its newest."""
+    return (read_parts(spark, f"{store}/daily_volume", DAILY_SCHEMA)
+            .groupBy("ct_exam_date").agg(F.max("total_exams").alias("total_exams")))
 
 
 # ---------------------------------------------------------------- latest exam state
 
-def exam_state_batch(store: str, buckets: int = STATE_BUCKETS):
-    """foreachBatch function upserting each exam's latest update into ``{store}/exam_state``."""
-    state_path = f"{store}/exam_state"
-    fields = ("update_id", "exam_status", "exam_start_dttm", "exam_end_dttm")
+def _latest(updates: DataFrame) -> DataFrame:
+    """The update with the latest event time per exam, ties to the larger update id."""
+    return (updates.groupBy("exam_id").agg(F.max(F.struct("event_time", *STATE_FIELDS)).alias("s"))
+            .select("exam_id", *[f"s.{c}" for c in STATE_FIELDS], "s.event_time"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = (batch.dropDuplicates(["update_id"])
-                  .withColumn("bucket", F.pmod(F.xxhash64("exam_id"), F.lit(buckets)).cast("int"))
-                  .select("bucket", "exam_id", F.struct("event_time", *fields).alias("s")))
-        if _exists(spark, state_path):
-            touched = latest.select("bucket").distinct()
-            old = (spark.read.parquet(state_path).join(F.broadcast(touched), "bucket", "left_semi")
-                   .select("bucket", "exam_id", F.struct("event_time", *fields).alias("s")))
-            latest = latest.unionByName(old)
-        merged = (latest.groupBy("bucket", "exam_id").agg(F.max("s").alias("s"))
-                  .select("exam_id", *[f"s.{c}" for c in fields], "s.event_time", "bucket"))
-        checkpoint_dir(spark)
-        _write_partitions(merged.checkpoint(eager=True), state_path, ["bucket"])
-
-    return apply
-
-
-def run_exam_update_stream(spark: SparkSession, source: str, store: str,
-                           checkpoint: str | None = None, max_files: int | None = None,
+
+def run_exam_update_stream(spark: SparkSession, source: str, store: str, max_files: int | None = None,
                            once: bool = True) -> StreamingQuery:
-    """Stream the update feed from ``source`` and keep each exam's latest state stored."""
-    ck = checkpoint or default_checkpoint(spark, "exam_state", store)
-    return _run(stream_source(spark, source, "exam_update", max_files), exam_state_batch(store), ck, once)
+    """Stream the update feed from ``source`` and store each exam's latest state as it changes."""
+    latest = _latest(stream_source(spark, source, "exam_update", max_files))
+    return _run(latest, lambda batch, batch_id: write_part(batch, f"{store}/exam_state", batch_id),
+                store, "exam_state", once, mode="update")
 
 
 def read_exam_state(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/exam_state").select(
-        "exam_id", "update_id", "exam_status", "exam_start_dttm", "exam_end_dttm", "event_time")
+    """Each exam's latest state so far."""
+    return _latest(read_parts(spark, f"{store}/exam_state", STATE_SCHEMA))
 
 
 # ---------------------------------------------------------------- STAT SLA alerts
 
-def stat_alert_batch(store: str, exams: DataFrame, orders: DataFrame, minutes: int = 60):
-    """foreachBatch function appending one alert per STAT exam whose completion breaches."""
-    alerts_path = f"{store}/stat_sla_alerts"
-    stat_exams = (exams.select("exam_id", "order_id").distinct()
-                  .join(orders.where(F.col("priority_") == STAT).select("order_id", "order_time").distinct(),
-                        "order_id", "inner"))
+def run_stat_alert_stream(spark: SparkSession, source: str, exams: DataFrame, orders: DataFrame,
+                          store: str, minutes: int = 60, max_files: int | None = None,
+                          once: bool = True) -> StreamingQuery:
+    """Stream the update feed and raise one alert per STAT exam that took longer than ``minutes``.
+
+    Exams and orders are joined once, when the stream starts; batches read only the STAT pairs. An alert
+    stays as first raised: the feed arrives in the order of its received times.
+    """
+    alerts = f"{store}/stat_sla_alerts"
+    stat_exams = stored(exams.select("exam_id", "order_id")
+                        .join(orders.where(F.col("priority_") == STAT).select("order_id", "order_time"), "order_id")
+                        .select("exam_id", "order_time").distinct())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = (batch.dropDuplicates(["update_id"])
-                .where((F.col("exam_status") == "COMPLETED") & F.col("exam_end_dttm").isNotNull()))
-        breaches = (done.join(stat_exams, "exam_id", "inner")
-                    .withColumn("to_end", to_end("order_time", "exam_end_dttm"))
-                    .where(F.col("to_end") > minutes))
+        breaches = (batch.join(stat_exams, "exam_id")
+                    .withColumn("to_end", to_end("order_time", "exam_end_dttm")).where(F.col("to_end") > minutes))
         first = (breaches.groupBy("exam_id")
                  .agg(F.min(F.struct("received_time", "update_id", "to_end")).alias("s"))
                  .select("exam_id", "s.update_id", "s.to_end"))
-        if _exists(spark, alerts_path):
-            raised = spark.read.parquet(alerts_path).where(F.col("batch_id") != batch_id).select("exam_id")
-            first = first.join(raised, "exam_id", "left_anti")
-        checkpoint_dir(spark)
-        _write_partitions(first.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True),
-                          alerts_path, ["batch_id"])
-
-    return apply
+        # A batch that runs again must not see the alerts of its own first attempt.
+        raised = read_parts(batch.sparkSession, alerts, ALERT_SCHEMA).where(F.col("part").cast("bigint") < batch_id)
+        write_part(stored(first.join(raised, "exam_id", "left_anti")), alerts, batch_id)
 
-
-def run_stat_alert_stream(spark: SparkSession, source: str, exams: DataFrame, orders: DataFrame,
-                          store: str, minutes: int = 60, checkpoint: str | None = None,
-                          max_files: int | None = None, once: bool = True) -> StreamingQuery:
-    """Stream the update feed and raise STAT turnaround alerts exactly once per exam."""
-    ck = checkpoint or default_checkpoint(spark, "stat_sla_alerts", store)
-    apply = stat_alert_batch(store, exams, orders, minutes)
-    return _run(stream_source(spark, source, "exam_update", max_files), apply, ck, once)
+    completed = (stream_source(spark, source, "exam_update", max_files)
+                 .where((F.col("exam_status") == "COMPLETED") & F.col("exam_end_dttm").isNotNull()))
+    return _run(completed, apply, store, "stat_sla_alerts", once)
 
 
 def read_alerts(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/stat_sla_alerts").select("exam_id", "update_id", "to_end")
+    """All alerts raised so far."""
+    return read_parts(spark, f"{store}/stat_sla_alerts", ALERT_SCHEMA).drop("part")
 
 
 # ---------------------------------------------------------------- export ingest
 
-def export_ingest_batch(store: str):
-    """foreachBatch function parsing newly landed export files, each file once."""
-    rows_path, files_path = f"{store}/exam_increment", f"{store}/ingested_files"
+def run_export_ingest_stream(spark: SparkSession, source: str, store: str, max_files: int | None = None,
+                             once: bool = True) -> StreamingQuery:
+    """Stream export lines as files land; store typed rows, and bad lines and rejected files aside.
+
+    Each file must arrive whole. A file whose name was ingested before is left out.
+    """
+    files = f"{store}/ingested_files"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = batch
-        if _exists(spark, files_path):
-            done = spark.read.parquet(files_path).where(F.col("batch_id") != batch_id).select("file_name")
-            lines = lines.join(done, "file_name", "left_anti")
-        checkpoint_dir(spark)
-        lines = lines.checkpoint(eager=True)
-        parsed = parse_exam_lines(lines)
-        tag = F.lit(batch_id).alias("batch_id")
-        _write_partitions(parsed.exams.select("*", tag), rows_path, ["batch_id"])
-        _write_partitions(parsed.bad_lines.select("*", tag), f"{store}/quarantine/lines", ["batch_id"])
-        _write_partitions(parsed.rejected_files.select("*", tag), f"{store}/quarantine/files", ["batch_id"])
-        _write_partitions(lines.select("file_name").distinct().select("*", tag), files_path, ["batch_id"])
-
-    return apply
-
-
-def run_export_ingest_stream(spark: SparkSession, source: str, store: str,
-                             checkpoint: str | None = None, max_files: int | None = None,
-                             once: bool = True) -> StreamingQuery:
-    """Stream export lines as files land and store parsed rows and quarantines."""
-    ck = checkpoint or default_checkpoint(spark, "export_ingest", store)
-    return _run(stream_source(spark, source, "exam_csv_lines", max_files), export_ingest_batch(store), ck, once)
+        done = read_parts(batch.sparkSession, files, "file_name string").where(F.col("part").cast("bigint") < batch_id)
+        lines = batch.dropDuplicates(["file_name", "line_no"]).join(done, "file_name", "left_anti")
+        tagged = stored(tag_exam_lines(lines))
+        parsed = split_lines(tagged)
+        write_part(parsed.exams, f"{store}/exam_increment", batch_id)
+        write_part(parsed.bad_lines, f"{store}/quarantine/lines", batch_id)
+        write_part(parsed.rejected_files, f"{store}/quarantine/files", batch_id)
+        write_part(tagged.select("file_name").distinct(), files, batch_id)
+
+    return _run(stream_source(spark, source, "exam_csv_lines", max_files), apply, store, "export_ingest", once)
 
 
 def read_ingested_exams(spark: SparkSession, store: str) -> DataFrame:
-    schema = ("file_name string, line_no int, exam_id bigint, order_id bigint, proc_id int, "
-              "department_id int, exam_start_dttm timestamp_ntz, exam_end_dttm timestamp_ntz, "
-              "exam_status string, batch_id int")
-    path = f"{store}/exam_increment"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema).drop("batch_id")
-    return spark.read.schema(schema).parquet(path).drop("batch_id")
+    """All typed exam rows ingested so far."""
+    return read_parts(spark, f"{store}/exam_increment", INGEST_SCHEMA).drop("part")
 
 
 def source_path(root: str, table: str) -> str:
