@@ -1,12 +1,12 @@
 """Exact Jaccard join of documents on their word shingles, down to classes of linked documents.
 
 1. Equal shingle sets are one set from here on, so copies cost nothing further.
-2. Each set is cut into a few more parts than two linked sets can differ in, so linked sets agree
-   in a whole part. Sets that share a part form a family; links never leave a family.
+2. All sets list their shingles rarest first. Linked sets share one of their leading shingles; sets that
+   do so form a family, and links never leave a family.
 3. A prefix tree joins the sets of each family. Large families are joined in blocks, first each block
    with itself and one other; then only sets outside the family's main class meet all blocks.
 
-The parts hold several shingles each, so a passage that many documents share makes no family.
+A passage that many documents share comes last in each list, so it makes no family of documents with text of their own.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanflow.llm.prefix_tree import Links, link_sets
-from scanflow.llm.shingles import mix, set_key, shingle_sets
+from scanflow.llm.shingles import set_key, shingle_sets
 from scanflow.operators.components import connected_components
 from scanflow.session import stored
 
@@ -27,59 +27,6 @@ from scanflow.session import stored
 BLOCK_SHINGLES = 600_000
 
 
-class PartScheme:
-    """How sets of each size are cut into parts for a similarity of ``percent`` hundredths.
-
-    Sizes fall into classes so that linked sets lie in one class or in neighbours. A set is cut once
-    for its own class and once for the next. Sets with too many empty parts are also cut anew
-    with further seeds, until a cut leaves few: of two linked sets, both take part in the first cut that
-    leaves either with few empty parts, and there they agree in a part that is not empty.
-    """
-
-    def __init__(self, percent: int, largest: int = 1 << 40):
-        if not 80 <= percent <= 99:
-            raise ValueError("percent must lie between 80 and 99: sets less alike differ in too many parts")
-        self.percent = percent
-        starts = [1]
-        while starts[-1] < largest:
-            starts.append(starts[-1] * 100 // percent + 1)
-        self.starts = np.array(starts, dtype=np.int64)
-        most = self.starts[1:] - 1
-        # The symmetric difference of linked sets x, y is at most (|x| + |y|) (1 - t) / (1 + t).
-        self.differences = 2 * most * (100 - percent) // (100 + percent)
-
-    def parts(self, size_class: int) -> tuple[int, int]:
-        """Number of parts of a class and how many of them may be empty."""
-        needed = int(self.differences[size_class]) + 1
-        # Two deviations above the mean number of empty parts of the smallest sets that link with this class.
-        # A quarter more parts is always enough for large sets; small ones find a cut after a few seeds.
-        most, least = 1.25 * needed, float(self.starts[size_class]) * self.percent / 100
-        empty = most * float(np.exp(-least / most))
-        spare = min(needed // 4, int(np.ceil(empty + 2 * np.sqrt(empty))))
-        return needed + spare, spare
-
-    def signatures(self, shingles: np.ndarray) -> np.ndarray:
-        """Hashes of all parts that are not empty; linked sets have one in common."""
-        own = int(np.searchsorted(self.starts, len(shingles), side="right")) - 1
-        found = []
-        for size_class in (own, own + 1):
-            count, spare = self.parts(size_class)
-            seed = 0
-            while True:
-                salt = np.uint64(size_class * 1_000_003 + seed * 7_919 + 1)
-                hashed = mix(shingles + salt)
-                sums, filled = np.zeros(count, dtype=np.uint64), np.zeros(count, dtype=bool)
-                part = (hashed % np.uint64(count)).astype(np.int64)
-                np.add.at(sums, part, mix(hashed))
-                filled[part] = True
-                kept = np.flatnonzero(filled)
-                found.append(mix(sums[kept] + mix(kept.astype(np.uint64) + (salt << np.uint64(20)))))
-                if count - len(kept) <= spare:
-                    break
-                seed += 1
-        return np.concatenate(found).view(np.int64)
-
-
 def shingle_counts(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id``, the size of its shingle set and the set's key (null for an empty set)."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,29 +41,31 @@ def shingle_counts(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(count, "n_shingles long, set_key long, doc_id long")
 
 
-def family_edges(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Edges between keys of sets that share a part: each to the smallest key with that part."""
-    scheme = PartScheme(percent)
+def family_edges(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Edges between keys of sets that share a leading shingle: each to the smallest key that leads with it.
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    All sets list their shingles in one order, the rarest first. Linked sets share so many that the first common
+    one lies among the first ``n - ceil(n * percent / 100) + 1`` of both. Shingles of one set alone link nothing
+    and only use up places, so a set with enough of its own takes no further part. ``sets`` names one
+    document (``doc_id``) per ``set_key`` and the set's size ``n``.
+    """
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen, keys, parts = set(), [], []
-            for shingles in shingle_sets(batch["text"].tolist(), words):
-                key = set_key(shingles) if len(shingles) else None
-                if key is None or key in seen:
-                    continue
-                seen.add(key)
-                parts.append(scheme.signatures(shingles))
-                keys.append(np.full(len(parts[-1]), key))
-                if len(parts) == 2000:
-                    yield pd.DataFrame({"part": np.concatenate(parts), "src": np.concatenate(keys)})
-                    keys, parts = [], []
-            if parts:
-                yield pd.DataFrame({"part": np.concatenate(parts), "src": np.concatenate(keys)})
-
-    parts = docs.where(F.col("text").isNotNull()).select("text").mapInPandas(cut, "part long, src long")
-    smallest = F.expr("min(src) over (partition by part)")
-    return parts.select("src", smallest.alias("dst")).where("src > dst").distinct()
+            for start in range(0, len(batch), 500):
+                part = batch.iloc[start:start + 500]
+                found = list(shingle_sets(part["text"].tolist(), words))
+                yield pd.DataFrame({"shingle": np.concatenate(found).view(np.int64),
+                                    "src": np.repeat(part["set_key"].to_numpy(), [len(x) for x in found])})
+
+    rows = (docs.select("doc_id", "text").join(sets.select("doc_id", "set_key"), "doc_id").select("set_key", "text")
+            .mapInPandas(spread, "shingle long, src long"))
+    shared = rows.withColumn("sets", F.expr("count(*) over (partition by shingle)")).where("sets > 1")
+    ranked = shared.select("src", "shingle", F.expr("count(*) over (partition by src)").alias("held"),
+                           F.expr("row_number() over (partition by src order by sets, shingle)").alias("place"))
+    leading = (ranked.join(sets.select(F.col("set_key").alias("src"), "n"), "src")
+               .where(F.col("place") <= F.col("held") - F.ceil(F.col("n") * percent / 100) + 1))
+    smallest = F.expr("min(src) over (partition by shingle)")
+    return leading.select("src", smallest.alias("dst")).where("src > dst").distinct()
 
 
 def _join_groups(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -151,9 +100,10 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     Shingles and sets are told apart by 64-bit hashes. ``doc_id`` must be unique and not null.
     """
     sizes = stored(shingle_counts(docs, words))
-    families = connected_components(family_edges(docs, words, percent))
-    sets = stored(sizes.join(families.withColumnsRenamed({"node": "set_key", "component": "family"}), "set_key")
-                  .groupBy("set_key", "family").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")))
+    sets = stored(sizes.where("set_key is not null").groupBy("set_key")
+                  .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")))
+    families = connected_components(family_edges(docs, sets, words, percent))
+    sets = stored(sets.join(families.withColumnsRenamed({"node": "set_key", "component": "family"}), "set_key"))
     totals = sets.groupBy("family").agg(F.sum("n").alias("shingles"))
     bins = 1 + (sets.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES
     placed = (sets.join(totals, "family")
