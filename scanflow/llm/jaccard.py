@@ -55,9 +55,11 @@ def family_edges(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
                 part = batch.iloc[start:start + 500]
                 found = list(shingle_sets(part["text"].tolist(), words))
                 yield pd.DataFrame({"shingle": np.concatenate(found).view(np.int64),
-                                    "src": np.repeat(part["set_key"].to_numpy(), [len(x) for x in found])})
+                                    "src": np.repeat([set_key(x) for x in found], [len(x) for x in found])})
 
-    rows = (docs.select("doc_id", "text").join(sets.select("doc_id", "set_key"), "doc_id").select("set_key", "text")
+    # Leaving out the other documents moves fewer rows than joining the texts to the sets.
+    others = stored(docs.select("doc_id").join(sets, "doc_id", "left_anti"))
+    rows = (docs.select("doc_id", "text").join(others, "doc_id", "left_anti").select("text")
             .mapInPandas(spread, "shingle long, src long"))
     shared = rows.withColumn("sets", F.expr("count(*) over (partition by shingle)")).where("sets > 1")
     ranked = shared.select("src", "shingle", F.expr("count(*) over (partition by src)").alias("held"),
