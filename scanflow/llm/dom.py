@@ -20,7 +20,12 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
     td tfoot th thead tr ul caption button label legend""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text never shows as page text.
-SILENT = frozenset("head script style template noscript textarea select svg math iframe object canvas title".split())
+SILENT = frozenset("""head script style template noscript textarea select svg iframe object canvas title annotation
+    annotation-xml""".split())
+#: Elements that can stand in a head. Any other one, or text, ends a head whose end tag is left out.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Elements that, like all elements in them, end at once when their tag closes itself.
+FOREIGN = frozenset(("svg", "math"))
 RAW = frozenset("script style textarea title iframe xmp noscript".split())
 #: Open elements that the start of another one ends.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -61,7 +66,7 @@ def parse_page(page: str) -> list[Node]:
     nodes = [Node("html", -1, 0)]
     stack: list[tuple[str, int]] = [("html", 0)]  # open elements, each with its block
     run: list[str] = []
-    links = silent = linked = 0
+    links = silent = foreign = linked = 0
 
     def flush() -> None:
         nonlocal run, linked
@@ -87,16 +92,19 @@ def parse_page(page: str) -> list[Node]:
         return node
 
     def close(position: int) -> None:
-        nonlocal links, silent
+        nonlocal links, silent, foreign
         for tag, _ in stack[position:]:
             links -= tag == "a"
             silent -= tag in SILENT
+            foreign -= tag in FOREIGN
         del stack[position:]
 
     at, length = 0, len(page)
     while at < length:
         match = _TOKEN.search(page, at)
         piece = page[at:match.start()] if match else page[at:]
+        if stack[-1][0] == "head" and piece.strip(" \t\n\f\r"):
+            close(len(stack) - 1)
         if piece and not silent:
             piece = html.unescape(piece)
             run.append(piece)
@@ -108,6 +116,8 @@ def parse_page(page: str) -> list[Node]:
         if not tag:
             continue
         tag = tag.lower()
+        if stack[-1][0] == "head" and not closing and tag not in HEAD_PARTS:
+            close(len(stack) - 1)
         if tag in BLOCKS and not silent:
             flush()
         if closing:
@@ -119,6 +129,8 @@ def parse_page(page: str) -> list[Node]:
             run.append(" ")
         if tag in VOID or tag in ("html", "body") and nodes[0].children and tag == "html":
             continue
+        if attributes.endswith("/") and (foreign or tag in FOREIGN):
+            continue
         if tag in BLOCKS:
             ended = ENDED_BY.get(tag, {"p"})
             for i in range(len(stack) - 1, 0, -1):
@@ -138,6 +150,7 @@ def parse_page(page: str) -> list[Node]:
             stack.append((tag, stack[-1][1]))
         links += tag == "a"
         silent += tag in SILENT
+        foreign += tag in FOREIGN
     flush()
     for node in reversed(nodes[1:]):
         parent = nodes[node.parent]

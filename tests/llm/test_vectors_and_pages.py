@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from scanflow.llm import extraction, kd_tree, nearest, vp_tree, warc
@@ -47,6 +48,20 @@ def test_article_text_of_pages(spark):
     assert texts == {1: "A & B\nfirst line\nsecond", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<html><head><title>t</title><meta charset=utf-8>\n<body><p>one</p><p>two</p></body></html>", ["one", "two"]),
+    ("<head><style>p{}</style><template><p>no</p></template><div>one</div>", ["one"]),
+    ("<head><title>t</title> one <p>two", ["one", "two"]),
+    ("<head><title>t</title></head><p>one", ["one"]),
+    ("<div>one <svg class='i'/> two</div><p>three <svg><title/><text>no</text></svg> four", ["one two", "three four"]),
+    ("<p>one <math/> two</p>", ["one two"]),
+    ("<p>so <math><semantics><mrow><mi>x</mi><mo>=</mo><mspace/><mn>1</mn></mrow>"
+     "<annotation encoding='application/x-tex'>x=1</annotation></semantics></math> holds", ["so x=1 holds"]),
+])
+def test_no_text_is_lost_after_open_heads_and_drawings(page, texts):
+    assert [node.text for node in parse_page(page) if node.text] == texts
+
+
 def test_archive_round_trip_and_lookup(spark, tmp_path):
     pages = [(3, "http://b.a.org/x#1", "same\r\n\r\nWARC/1.1 é"), (1, "https://B.a.org/x", "same\r\n\r\nWARC/1.1 é"), (2, None, None)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
