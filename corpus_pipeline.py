@@ -21,9 +21,14 @@ LEAST_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter or in no recognisable language; keep all columns."""
-    language_of = language.language_of(language.learn_languages(docs))
-    return docs.where(language_of("text")["score"] >= LEAST_SCORE)
+    """Drop documents without any letter or in no recognisable language; keep all columns.
+
+    If no document is labelled, no language can be learned, and every document with a letter stays.
+    """
+    net = language.learn_languages(docs)
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.language_of(net)("text")["score"] >= LEAST_SCORE)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from scanflow.llm import bpe, jaccard, language, mixing, pii, quality
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double"
@@ -107,6 +109,13 @@ def test_languages_and_quality_on_held_out_texts(spark):
     assert all((r.score >= 0.5) == (r.doc_id % 5 != 0) for r in quality.score_quality(held, model).collect())
 
 
+def test_unlabelled_documents_with_letters_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i, t in enumerate(TEXTS) if any(map(str.isalpha, t or ""))}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
