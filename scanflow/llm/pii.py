@@ -38,6 +38,17 @@ _LUHN = (f"length({_DIGITS}) between 12 and 19 and aggregate(split(reverse({_DIG
 # A bank account number, with its first four characters moved to the end and letters read as 10 to 35.
 _MOD_97 = ("aggregate(split(concat(substr(replace(m, ' ', ''), 5), substr(m, 1, 4)), ''), 0, (r, c) -> "
            "if(c between '0' and '9', r * 10 + int(c), r * 100 + ascii(c) - 55) % 97, r -> r = 1)")
+# Countries and territories by the length of their bank account numbers. A match ends where the number does, so
+# capitals and digits that follow are not taken for a part of it.
+_ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+_ACCOUNT = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+                    for length, countries in _ACCOUNT_LENGTHS.items())
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
          "true", 0.8, "mail|contact|write|kontakt|correo|courriel"),
@@ -47,7 +58,7 @@ KINDS = (
     Kind("card", r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++", _LUHN, 0.7, "card|visa|credit|pay|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", f"length({_DIGITS}) between 9 and 15",
          0.7, "phone|call|tel|mobil|fax|anruf"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", _MOD_97,
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNT})(?![A-Za-z0-9])", _MOD_97,
          0.8, "iban|bank|account|konto|compte|cuenta"),
 )
 BASE_KINDS = KINDS[:4]

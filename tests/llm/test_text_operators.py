@@ -78,6 +78,23 @@ def test_personal_data_spans(docs):
     assert clean[0] is None and clean[6] == BASE and clean[12] == "card [CARD] and [PHONE]"
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Example numbers made up for documentation, each followed by capitals or digits; the last fails its checksum.
+    numbers = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "NO93 8601 1117 947", "BE68 5390 0754 7034",
+               "NL91 ABNA 0417 1643 00", "FR14 2004 1010 0505 0001 3M02 606", "PL61 1090 1014 0000 0712 1981 2874",
+               "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "DE88 3704 0044 0532 0130 00"]
+    after = [" BIC COBADEFFXXX", " EUR 500", " 12", " GB82 WEST 1234 5698 7654 32 X", ", Bank"]
+    texts = [f"IBAN {number}{end}" for number in numbers for end in after]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.text for s in r.found if s.kind == "iban"] for r in pii.find_personal_data(frame).collect()}
+    clean = {r.doc_id: r.text for r in pii.redact(frame.where("text like '%BIC%'")).collect()}
+    for i in range(len(texts)):
+        number, end = numbers[i // len(after)], after[i % len(after)]
+        valid = [number] if number != numbers[-1] else []
+        assert found[i] == valid + (["GB82 WEST 1234 5698 7654 32"] if "GB82" in end else [])
+    assert clean[0] == "IBAN [IBAN] BIC COBADEFFXXX"
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mix_documents(docs).collect()
     assert len(rows) == len(TEXTS) and all(0 <= r.taken <= 2 * r.size for r in rows)
