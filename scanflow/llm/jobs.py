@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanflow.llm import bpe, extraction, jaccard, kd_tree, language, mixing, pii, quality, vp_tree, warc
+from scanflow.llm import bpe, extraction, jaccard, kd_tree, language, lines, mixing, pii, quality, vp_tree, warc
 from scanflow.llm.common import fold, table
 
 
@@ -67,3 +67,9 @@ def page_captures(spark: SparkSession, root: str) -> DataFrame:
     """Every page as written to web archives and read back through their index."""
     return warc.archive_pages(table(spark, root, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines every document loses to others that hold them too, and a hash of what stays."""
+    cleaned = lines.drop_repeated_lines(table(spark, root, "documents"), least_chars=20, least_docs=3)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
