@@ -1,10 +1,11 @@
-"""Joins between the imaging facts and their dimensions."""
+"""Joins between the imaging facts, and joins on keys that a large share of all rows may hold."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def exam_order_pairs(exams: DataFrame, orders: DataFrame, on_exam_id: bool = False) -> DataFrame:
     """Pair distinct exam rows with distinct order rows.
 
@@ -21,3 +22,20 @@ def exam_order_pairs(exams: DataFrame, orders: DataFrame, on_exam_id: bool = Fal
          .withColumnRenamed("proc_id", "ordered_proc_id")
          .withColumnRenamed("order_id", "o_order_id"))
     return e.join(o, e[key] == o["o_order_id"], "inner").drop("o_order_id")
+
+
+def join_spread(rows: DataFrame, table: DataFrame, key: str, held: str, by: str, total: int,
+                how: str = "inner") -> DataFrame:
+    """Join ``table``, which has one row per ``key``, to ``rows`` without gathering a frequent key in one task.
+
+    ``held`` is the column of ``table`` that says how many of the ``total`` rows hold its key. A key that holds over a
+    thousandth of them is copied, and its rows are dealt over the copies by a hash of column ``by``. There are at most
+    about a thousand such keys, whatever the size of the data, so their list is safe to broadcast.
+    """
+    most = max(1, total // 1000)
+    copies = F.ceil(F.col(held) / most)
+    crowded = table.where(F.col(held) > most).select(key, copies.alias("_copies"))
+    dealt = rows.join(F.broadcast(crowded), key, "left").withColumn(
+        "_copy", F.pmod(F.xxhash64(by), F.coalesce("_copies", F.lit(1)))).drop("_copies")
+    copied = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1))).drop(held)
+    return dealt.join(copied, [key, "_copy"], how).drop("_copy")
