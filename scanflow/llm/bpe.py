@@ -31,6 +31,8 @@ _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
 #: How byte-level tokenizers of this family split text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Runs of white space that the pattern above would backtrack over; what it calls white space is listed here.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 _SLICE = 1 << 20
 _HELD_WORDS = 250_000
 
@@ -67,8 +69,27 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
+class Merger:
+    """Merges the bytes of texts to ids by the ranks of a tokenizer."""
+
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
+        self.special = tuple(special)
+        self.split = tiktoken.Encoding("split", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.whole = tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """Ids of a text. A long run of white space is one piece, but its last character belongs to what follows."""
+        ids, start = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            ids += self.split.encode(text[start:run.start()], allowed_special="all")
+            ends = run.end() == len(text) or text.startswith(self.special, run.end())
+            start = run.end() - (not ends)
+            ids += self.whole.encode_ordinary(text[run.start():start])
+        return ids + self.split.encode(text[start:], allowed_special="all")
+
+
 @lru_cache(maxsize=2)
-def _vocabulary(definition: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+def _vocabulary(definition: str) -> tuple[Merger, list[bytes]]:
     """The merger of a byte-level tokenizer file and the bytes of every id.
 
     The file writes unprintable bytes as letters from U+0100 on. Its ids must follow the order of
@@ -86,8 +107,7 @@ def _vocabulary(definition: str) -> tuple[tiktoken.Encoding, list[bytes]]:
     special = {t["content"]: t["id"] for t in content["added_tokens"]}
     ranks = {token: i for token, i in ranks.items() if i not in special.values()}
     table = {i: token for token, i in ranks.items()} | {i: text.encode() for text, i in special.items()}
-    merger = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return merger, [table.get(i, b"") for i in range(max(table) + 1)]
+    return Merger(ranks, special), [table.get(i, b"") for i in range(max(table) + 1)]
 
 
 @lru_cache(maxsize=2)
@@ -105,7 +125,7 @@ class WordEncoder:
         self.held: dict[str, bytes] = {}
 
     def merge(self, text: str) -> np.ndarray:
-        return np.array(self.merger.encode(text, allowed_special="all"), dtype="<u4")
+        return np.array(self.merger.encode(text), dtype="<u4")
 
     def merge_words(self, words: list[str]) -> list[bytes]:
         """Ids of words outside the lexicon: all merged in one run, which is cut where each word ends."""
@@ -171,7 +191,7 @@ def frequent_words(docs: DataFrame, most: int, longest: int) -> list[str]:
 def build_lexicon(docs: DataFrame, definition: str, words: int = 100_000, longest: int = 64) -> bytes:
     """Compile the frequent words of all documents, at most ``words`` of them, with their ids."""
     merger, _ = _vocabulary(definition)
-    return compile_lexicon({w.encode(): merger.encode(" " + w, allowed_special="all")
+    return compile_lexicon({w.encode(): merger.encode(" " + w)
                             for w in frequent_words(docs, words, longest)})
 
 

@@ -40,6 +40,33 @@ def test_tokens_equal_the_tokenizer_and_decode_to_the_text(docs):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_long_white_space_is_encoded_whole(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = [" " * 3_000_000, "\n" * 3_000_000, "end" + "\n" * 9_000 + " next", "a" + "\t " * 9_000 + "b",
+             "a" + " " * 9_000 + "<|endoftext|>", "a" + "\xa0" * 9_000 + "b"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in bpe.encode_documents(frame, path, keep_ids=True).collect():
+        assert row.ids == tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("percent", [55, 80, 85, 95])
+def test_linked_sets_share_a_leading_run(percent):
+    rng, tried = np.random.default_rng(percent), 0
+    for _ in range(2000):
+        size = int(rng.integers(1, 60))
+        differing = size * (100 - percent) // percent
+        pool = np.sort(rng.integers(0, 2**63, size + differing, dtype=np.uint64))
+        # Differences lie close together near the beginning, where they break up most runs.
+        places = np.unique(np.minimum(np.arange(differing) * rng.integers(1, 6), len(pool) - 1))
+        side = rng.random(len(places)) < rng.choice([0, 0.5, 1])
+        a, b = np.delete(pool, places[side]), np.delete(pool, places[~side])
+        if len(places) and 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
+            tried += 1
+            assert len(np.intersect1d(jaccard.leading_runs(a, percent), jaccard.leading_runs(b, percent)))
+    assert tried > 1000
+
+
 @pytest.mark.parametrize("block", [50, 600_000])
 def test_links_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", block)
