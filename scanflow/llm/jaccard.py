@@ -1,12 +1,13 @@
 """Exact Jaccard join of documents on their word shingles, down to classes of linked documents.
 
 1. Equal shingle sets are one set from here on, so copies cost nothing further.
-2. All sets list their shingles rarest first. Linked sets share one of their leading shingles; sets that
-   do so form a family, and links never leave a family.
+2. All sets list their shingles in one order. Linked sets differ in so few that some neighbours in that order are
+   neighbours in both lists, near their beginning. Sets that share such a run form a family, and links never
+   leave a family.
 3. A prefix tree joins the sets of each family. Large families are joined in blocks, first each block
    with itself and one other; then only sets outside the family's main class meet all blocks.
 
-A passage that many documents share comes last in each list, so it makes no family of documents with text of their own.
+Texts that only have a passage in common seldom share a run: its shingles lie scattered among all others.
 """
 
 from __future__ import annotations
@@ -19,12 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanflow.llm.prefix_tree import Links, link_sets
-from scanflow.llm.shingles import set_key, shingle_sets
+from scanflow.llm.shingles import mix, run_hashes, set_key, shingle_sets
 from scanflow.operators.components import connected_components
+from scanflow.operators.joins import join_spread
 from scanflow.session import stored
 
 #: Shingles of one block of a large family, and of the small families that share a task.
 BLOCK_SHINGLES = 600_000
+#: Longest run of neighbouring shingles by which sets are dealt to families.
+RUN = 3
+#: Texts whose runs are compared before any row leaves their task.
+LOCAL_TEXTS = 1000
 
 
 def shingle_counts(docs: DataFrame, words: int) -> DataFrame:
@@ -41,33 +47,63 @@ def shingle_counts(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(count, "n_shingles long, set_key long, doc_id long")
 
 
+def common_run(percent: int) -> tuple[int, int]:
+    """Length of the runs to compare, and the size from which two linked sets are sure to share one.
+
+    With ``d`` shingles in one set only, the common ones number at least ``percent * d / (100 - percent)`` and fall into
+    at most ``d + 1`` runs. A run of ``length`` is missing only if they number ``(length - 1) * (d + 1)`` or less.
+    """
+    if percent >= 100:
+        return 1, 0
+    length, least = min(RUN, -(-percent // (100 - percent))), 0
+    differing = 1
+    while -(-percent * differing // (100 - percent)) <= (length - 1) * (differing + 1):
+        least = max(least, differing + (length - 1) * (differing + 1) + 1)
+        differing += 1
+    return length, least
+
+
+def leading_runs(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the runs in the leading part of a sorted set; two linked sets have at least one in common.
+
+    The first common run lies behind at most ``length * n * (100 - percent) / 100`` shingles of a set of ``n``. Sets so
+    small that runs may be missing list single shingles, which need a shorter part.
+    """
+    n, (length, least) = len(shingles), common_run(percent)
+    runs = [run_hashes(shingles[:length * n * (100 - percent) // 100 + length], length)] if n >= least else []
+    if least and n * percent < 100 * least:
+        runs.append(run_hashes(shingles[:n * (100 - percent) // 100 + 1], 1))
+    return np.concatenate(runs)
+
+
 def family_edges(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Edges between keys of sets that share a leading shingle: each to the smallest key that leads with it.
+    """Edges (``src``, ``dst``) between keys of sets that share a leading run.
 
-    All sets list their shingles in one order, the rarest first. Linked sets share so many that the first common
-    one lies among the first ``n - ceil(n * percent / 100) + 1`` of both. Shingles of one set alone link nothing
-    and only use up places, so a set with enough of its own takes no further part. ``sets`` names one
-    document (``doc_id``) per ``set_key`` and the set's size ``n``.
+    ``sets`` names one document (``doc_id``) per ``set_key``. Sets that share a run within one task are tied there, and
+    only one of them goes on, so a run that very many sets share reaches no task in bulk.
     """
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start:start + 500]
-                found = list(shingle_sets(part["text"].tolist(), words))
-                yield pd.DataFrame({"shingle": np.concatenate(found).view(np.int64),
-                                    "src": np.repeat([set_key(x) for x in found], [len(x) for x in found])})
+            for start in range(0, len(batch), LOCAL_TEXTS):
+                found = list(shingle_sets(batch["text"].iloc[start:start + LOCAL_TEXTS].tolist(), words))
+                runs = [leading_runs(shingles, percent) for shingles in found]
+                keys = np.repeat(np.array([set_key(shingles) for shingles in found]), list(map(len, runs)))
+                runs, first, member = np.unique(np.concatenate(runs), return_index=True, return_inverse=True)
+                ties = np.unique(np.stack([keys, keys[first[member]]], axis=1), axis=0)
+                ties = ties[ties[:, 0] != ties[:, 1]]
+                order = np.argsort(first)
+                yield pd.DataFrame({"run": np.concatenate([runs[order], mix(ties[:, 0].view(np.uint64))]).view(np.int64),
+                                    "src": np.concatenate([keys[first[order]], ties[:, 0]]),
+                                    "dst": np.concatenate([keys[first[order]], ties[:, 1]])})
 
     # Leaving out the other documents moves fewer rows than joining the texts to the sets.
     others = stored(docs.select("doc_id").join(sets, "doc_id", "left_anti"))
     rows = (docs.select("doc_id", "text").join(others, "doc_id", "left_anti").select("text")
-            .mapInPandas(spread, "shingle long, src long"))
-    shared = rows.withColumn("sets", F.expr("count(*) over (partition by shingle)")).where("sets > 1")
-    ranked = shared.select("src", "shingle", F.expr("count(*) over (partition by src)").alias("held"),
-                           F.expr("row_number() over (partition by src order by sets, shingle)").alias("place"))
-    leading = (ranked.join(sets.select(F.col("set_key").alias("src"), "n"), "src")
-               .where(F.col("place") <= F.col("held") - F.ceil(F.col("n") * percent / 100) + 1))
-    smallest = F.expr("min(src) over (partition by shingle)")
-    return leading.select("src", smallest.alias("dst")).where("src > dst").distinct()
+            .mapInPandas(spread, "run long, src long, dst long"))
+    # Ties carry their other end; the rest get the smallest key that holds the same run.
+    smallest = F.expr("min(if(src = dst, src, null)) over (partition by run)")
+    return (rows.select("src", F.when(F.col("src") == F.col("dst"), smallest).otherwise(F.col("dst")).alias("dst"))
+            .where("src != dst").distinct())
 
 
 def _join_groups(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -103,9 +139,9 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     """
     sizes = stored(shingle_counts(docs, words))
     sets = stored(sizes.where("set_key is not null").groupBy("set_key")
-                  .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")))
+                  .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.count("*").alias("copies")))
     families = connected_components(family_edges(docs, sets, words, percent))
-    sets = stored(sets.join(families.withColumnsRenamed({"node": "set_key", "component": "family"}), "set_key"))
+    copies, sets = sets, stored(sets.drop("copies").join(families.withColumnsRenamed({"node": "set_key", "component": "family"}), "set_key"))
     totals = sets.groupBy("family").agg(F.sum("n").alias("shingles"))
     bins = 1 + (sets.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES
     placed = (sets.join(totals, "family")
@@ -136,10 +172,11 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
                  .agg(F.max("asks").alias("asks")))
         edges = edges.unionByName(stored(_join_groups(pairs, docs, words, percent)))
 
-    classes = connected_components(edges)
-    rooted = (sizes.join(classes.withColumnRenamed("node", "set_key"), "set_key", "left")
-              .withColumn("class", F.coalesce("component", "set_key")))
-    # A null class stands for no words at all; such documents never join a class.
-    smallest = (rooted.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id")))
-    return (rooted.join(smallest, "class", "left")
+    classes = connected_components(edges).withColumnsRenamed({"node": "set_key", "component": "class"})
+    placed = stored(copies.join(classes, "set_key", "left").withColumn("class", F.coalesce("class", "set_key")))
+    smallest = placed.groupBy("class").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("members"))
+    placed = join_spread(placed.drop("doc_id"), smallest, "class", "members", by="set_key", total=placed.count())
+    # Documents without words have no set, and stay alone.
+    return (join_spread(sizes, placed.select("set_key", "component_id", "copies"), "set_key", "copies", by="doc_id",
+                        total=sizes.count(), how="left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -70,20 +70,25 @@ def shingle_sets(texts: list[str], width: int) -> Iterator[np.ndarray]:
         hashes, starts = word_hashes(b" ".join(group))
         lengths = np.array([len(b) + 1 for b in group], dtype=np.int64)
         bounds = np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)]))
-        rolled = np.zeros(max(0, len(hashes) - width + 1), dtype=np.uint64)
-        for place in range(width):
-            rolled += hashes[place:len(rolled) + place] * _PLACES[place]
-        rolled = mix(rolled)
+        rolled = run_hashes(hashes, width)
         for first, last in zip(bounds[:-1], bounds[1:]):
             if last - first >= width:
                 yield np.unique(rolled[first:last - width + 1])
             elif last > first:
                 whole = (hashes[first:last] * _PLACES[:last - first]).sum(dtype=np.uint64)
-                yield mix(np.array([whole + _SHORT * np.uint64(last - first)], dtype=np.uint64))
+                yield mix(np.array([whole]) + _SHORT * np.uint64(last - first))
             else:
                 yield np.zeros(0, dtype=np.uint64)
 
 
+def run_hashes(shingles: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every run of ``length`` neighbours; none if there are fewer shingles."""
+    rolled = np.zeros(max(0, len(shingles) - length + 1), dtype=np.uint64)
+    for place in range(length):
+        rolled += shingles[place:len(rolled) + place] * _PLACES[place]
+    return mix(rolled)
+
+
 def set_key(shingles: np.ndarray) -> int:
     """One signed 64-bit number for a whole set; equal sets have equal keys."""
     total = mix(shingles ^ _SHORT).sum(dtype=np.uint64) + np.uint64(len(shingles))
