@@ -57,21 +57,22 @@ class KdTree:
                 best.offer(this, rows, scores[None, :])
 
 
-def _search(vectors, ids, queries, query_ids, least, k):
-    scaled, asked = np.floor(vectors * 256), np.floor(queries * 256)
-    tree, best = KdTree(scaled), Best(len(asked), k, least)
-    places = np.searchsorted(ids, query_ids)
-    own = np.where(ids[np.minimum(places, len(ids) - 1)] == query_ids, places, -1)
-    for number, query in enumerate(asked):
+def _search(vectors, queries, own, least, k):
+    tree, best = KdTree(vectors), Best(len(queries), k, least)
+    for number, query in enumerate(queries):
         tree.search(query, own[number], best, number)
     q, v, scores = best.found()
     return q, v, scores.astype(np.int64)
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    return np.floor(vectors * 256)
+
+
 def top_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """The ``k`` vectors with the largest integer inner product for every query row.
 
     Each component x counts as floor(256 x). Scores are exact while they stay below 2**53, which
     64 components up to 40,000 do. Vectors that are null or hold null or non-finite components take no part.
     """
-    return search_shards(usable_vectors(vectors, allow_zero=True), is_query, k, _search, "long")
+    return search_shards(usable_vectors(vectors, allow_zero=True), is_query, k, _search, "long", _scaled)

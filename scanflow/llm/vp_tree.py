@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from scanflow.llm.nearest import Best, search_shards, usable_vectors
 
 LEAF = 128
+_PAIRS = 1 << 16
 
 
 class VantageTree:
@@ -37,22 +38,38 @@ class VantageTree:
         return (vantage, distances[order[half - 1]], distances[order[half]],
                 self._build(rows[order[:half]]), self._build(rows[order[half:]]))
 
+    def _scores(self, queries: np.ndarray, rows: np.ndarray, own: np.ndarray, least: np.ndarray) -> np.ndarray:
+        """Inner products of queries and vectors; minus infinity for a query's own vector and what is below ``least``.
+
+        A matrix product rounds equal vectors differently by their place, so it only picks the pairs to add up anew.
+        """
+        vectors = self.vectors[rows]
+        rough = queries @ vectors.T
+        margin = 1e-9 * self.length * np.sqrt(np.einsum("ij,ij->i", queries, queries))
+        query, row = np.nonzero((rough >= (least - margin)[:, None]) & (own[:, None] != rows[None, :]))
+        scores = np.full(rough.shape, -np.inf)
+        for start in range(0, len(query), _PAIRS):
+            pairs = query[start:start + _PAIRS], row[start:start + _PAIRS]
+            scores[pairs] = (queries[pairs[0]] * vectors[pairs[1]]).sum(axis=1)
+        return scores
+
     def search(self, queries: np.ndarray, own: np.ndarray, best: Best, factor: float) -> None:
         """Search all queries at once. A far side is visited if its distance times ``factor`` is within reach."""
         scale = self.length / np.sqrt(np.einsum("ij,ij->i", queries, queries))
         lifted = np.hstack([queries * scale[:, None], np.zeros((len(queries), 1))])
 
+        # Squares cancel out where distances are small, which leaves an error of about this size.
+        slack = 1e-7 * self.length
+
         def reach(active: np.ndarray) -> np.ndarray:
             with np.errstate(invalid="ignore"):
-                return np.sqrt(np.maximum(2 * self.length ** 2 - 2 * best.bound(active) * scale[active], 0)) + 1e-9
+                return np.sqrt(np.maximum(2 * self.length ** 2 - 2 * best.bound(active) * scale[active], 0)) + slack
 
         def visit(node, active: np.ndarray) -> None:
             if not len(active):
                 return
             if isinstance(node, np.ndarray):
-                scores = queries[active] @ self.vectors[node].T
-                scores[own[active][:, None] == node[None, :]] = -np.inf
-                best.offer(active, node, scores)
+                best.offer(active, node, self._scores(queries[active], node, own[active], best.bound(active)))
                 return
             vantage, inner, outer, inside, outside = node
             distance = np.sqrt(np.maximum(2 * self.length ** 2 - 2 * lifted[active] @ vantage, 0))
@@ -65,18 +82,17 @@ class VantageTree:
         visit(self.root, np.arange(len(queries)))
 
 
-def _search(vectors, ids, queries, query_ids, least, k, factor):
-    tree, best = VantageTree(vectors), Best(len(queries), k, least)
-    places = np.searchsorted(ids, query_ids)
-    own = np.where(ids[np.minimum(places, len(ids) - 1)] == query_ids, places, -1)
-    tree.search(queries, own, best, factor)
+def _search(vectors, queries, own, least, k, factor):
+    best = Best(len(queries), k, least)
+    VantageTree(vectors).search(queries, own, best, factor)
     return best.found()
 
 
-def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20, factor: float = 1.5) -> DataFrame:
+def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20, factor: float = 1.1) -> DataFrame:
     """About the ``k`` vectors with the largest inner product for every query row.
 
     ``factor`` relaxes the triangle inequality: 1 finds exactly the nearest, larger values leave out more
-    and may miss some. Vectors that are null, zero, or hold null or non-finite components take no part.
+    and may miss some: by default about 1 in 100 if the vectors have few components, hardly any if they have many.
+    Vectors that are null, zero, or hold null or non-finite components take no part.
     """
     return search_shards(usable_vectors(vectors, allow_zero=False), is_query, k, partial(_search, factor=factor), "double")

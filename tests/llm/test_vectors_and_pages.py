@@ -10,26 +10,46 @@ from scanflow.llm import extraction, kd_tree, nearest, vp_tree, warc
 from scanflow.llm.dom import parse_page
 
 
-def test_searches_equal_all_pairs(spark, monkeypatch):
+def best_of_all(vectors: np.ndarray, query: int, k: int) -> list[tuple[float, int]]:
+    scores = (vectors * vectors[query]).sum(axis=1)
+    scores[query] = -np.inf
+    return [(scores[i], i) for i in np.argsort(-scores, kind="stable")[:k].tolist()]
+
+
+@pytest.fixture(scope="module")
+def vectors():
     rng = np.random.default_rng(2)
-    vectors = np.round(rng.normal(size=(700, 8)), 2)
-    vectors[100:200] = vectors[100]  # ties
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    rows += [(1000, None), (1050, [float("nan")] * 8), (1100, [None] * 8)]
-    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    monkeypatch.setattr(nearest.search_shards, "__defaults__", (300, 10))
+    vectors = rng.normal(size=(900, 8)) + 4 * rng.integers(0, 2, size=(900, 1))
+    vectors[100:500] = vectors[rng.integers(100, 104, 400)]  # hundreds of equal vectors
+    return vectors
+
+
+@pytest.fixture(scope="module")
+def frame(spark, vectors):
+    # Odd rows: no vector, no numbers, other lengths, a repeated row, and a column named like one of the result.
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)] + [(40, vectors[40].tolist(), 1)]
+    rows += [(1000, None, 0), (1050, [float("nan")] * 8, 0), (1100, [None] * 8, 0), (1200, [1.0, 2.0], 0), (None, [1.0] * 8, 0)]
+    return spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank int").repartition(4)
+
+
+@pytest.mark.parametrize("shard_vectors, block_queries", [(16_384, 4_096), (60, 5)])
+def test_searches_equal_all_pairs(monkeypatch, frame, vectors, shard_vectors, block_queries):
+    defaults = nearest.search_shards.__defaults__
+    monkeypatch.setattr(nearest.search_shards, "__defaults__", (defaults[0], shard_vectors, block_queries))
     scaled = np.floor(vectors * 256)
-    scores = scaled @ scaled.T
-    np.fill_diagonal(scores, -np.inf)
-    want = {(q, r + 1, v, int(scores[q, v])) for q in range(0, 700, 50)
-            for r, v in enumerate(np.argsort(-scores[q], kind="stable")[:5].tolist())}
-    assert {tuple(r) for r in kd_tree.top_by_inner_product(frame, F.col("vec_id") % 50 == 0).collect()} == want
-    exact = vectors @ vectors.T
-    np.fill_diagonal(exact, -np.inf)
+    want = {(q, rank, i, int(score)) for q in range(0, 900, 50) for rank, (score, i) in enumerate(best_of_all(scaled, q, 5), 1)}
+    assert {tuple(r) for r in kd_tree.top_by_inner_product(frame, F.col("vec_id") % 50 == 0).collect() if r.query_id < 900} == want
+    want = {(q, rank, i, score) for q in range(0, 900, 20) for rank, (score, i) in enumerate(best_of_all(vectors, q, 20), 1)}
     found = vp_tree.nearest_by_inner_product(frame, F.col("vec_id") % 20 == 0, k=20, factor=1.0).collect()
-    assert len(found) == 35 * 20
-    assert all(r.score >= np.sort(exact[r.query_id])[-20] - 1e-9 for r in found)
+    assert {tuple(r) for r in found if r.query_id < 900} == want
+    near = vp_tree.nearest_by_inner_product(frame, F.col("vec_id") % 20 == 0, k=20).collect()
+    assert len(near) == len(found)
+    assert len({(r.query_id, r.vec_id) for r in near} & {(q, i) for q, _, i, _ in want}) >= 0.95 * len(want)
+
+
+def test_no_vectors(frame):
     assert kd_tree.top_by_inner_product(frame.limit(0), F.lit(True)).count() == 0
+    assert vp_tree.nearest_by_inner_product(frame.where("vec_id >= 1000"), F.lit(True)).count() == 0
 
 
 def test_article_text_of_pages(spark):
