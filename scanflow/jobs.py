@@ -8,13 +8,18 @@ functions a scheduler or ``spark-submit`` wrapper calls.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scanflow.plans import approximate, feeds, loading, models, operations, patients, quality, reports
-from scanflow.session import store_root
+from scanflow.plans import approximate, feeds, loading, models, operations, patients, quality, reports, waits
+from scanflow.session import delivery_name, store_root
 from scanflow.sources.exam_export import parse_exam_lines
+from scanflow.sources.parts import next_version
 from scanflow.sources.tables import read_tables
 from scanflow.streaming import jobs as streams
+from scanflow.streaming import overdue
 
 
 def start_wait_by_department_priority(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +116,7 @@ def check_length(spark: SparkSession, root: str) -> DataFrame:
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """Stores every violation under the dataset's store, then summarises them."""
-    path = f"{store_root(spark, root)}/integrity_violations"
+    path = next_version(spark, f"{store_root(spark, root)}/integrity_violations")
     return quality.integrity_report(read_tables(spark, root), violations_path=path)
 
 
@@ -193,7 +198,8 @@ def patient_imaging_history(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_exam_updates(spark: SparkSession, root: str) -> DataFrame:
     """Merges the update feed into the stored exam table and returns that table."""
-    return feeds.store_merged_exams(read_tables(spark, root), f"{store_root(spark, root)}/merge")
+    exams, feed = (delivery_name(spark, streams.source_path(root, name)) for name in ("imaging_exam", "exam_update"))
+    return feeds.store_merged_exams(read_tables(spark, root), f"{store_root(spark, root)}/merge", feed, exams)
 
 
 def exam_update_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -202,13 +208,13 @@ def exam_update_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def build_exam_history(spark: SparkSession, root: str) -> DataFrame:
     """Writes the history of all exams and returns it."""
-    history, path = feeds.exam_history(read_tables(spark, root)), f"{store_root(spark, root)}/exam_history"
-    history.write.mode("overwrite").parquet(path)
+    history, path = feeds.exam_history(read_tables(spark, root)), next_version(spark, f"{store_root(spark, root)}/exam_history")
+    history.write.parquet(path)
     return spark.read.schema(history.schema).parquet(path)
 
 
 def merge_duplicate_patients(spark: SparkSession, root: str) -> DataFrame:
-    return patients.merge_duplicate_patients(read_tables(spark, root), f"{store_root(spark, root)}/persons")
+    return patients.merge_duplicate_patients(read_tables(spark, root), next_version(spark, f"{store_root(spark, root)}/persons"))
 
 
 def department_turnaround_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -269,33 +275,34 @@ def approx_top_procedures(spark: SparkSession, root: str) -> DataFrame:
 
 def load_imaging_tables(spark: SparkSession, root: str) -> DataFrame:
     """Validated load into the ``imaging`` namespace, stored under the dataset's store."""
-    store = f"{store_root(spark, root)}/loaded"
+    store = next_version(spark, f"{store_root(spark, root)}/loaded")
     return loading.load_imaging_tables(read_tables(spark, root), store, namespace="imaging")
 
 
 def parse_exam_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Parses the export lines, storing the increment, bad lines and rejected files."""
-    return loading.write_parsed_export(read_tables(spark, root), f"{store_root(spark, root)}/export")
+    return loading.write_parsed_export(read_tables(spark, root), next_version(spark, f"{store_root(spark, root)}/export"))
 
 
 def append_exam_increment(spark: SparkSession, root: str) -> DataFrame:
     """Appends the parsed export to a stored exam table; returns the accepted rows."""
-    t = read_tables(spark, root)
-    return loading.store_increment(t, parse_exam_lines(t.exam_csv_lines).exams,
-                                   f"{store_root(spark, root)}/append", "exam_export")
+    t, store = read_tables(spark, root), f"{store_root(spark, root)}/append"
+    exams, export = (delivery_name(spark, streams.source_path(root, name)) for name in ("imaging_exam", "exam_csv_lines"))
+    return loading.store_increment(t, parse_exam_lines(t.exam_csv_lines).exams, store, export, exams)
 
 
 def refresh_daily_volume_after_append(spark: SparkSession, root: str) -> DataFrame:
     """Appends the parsed export, then updates only the days it touches."""
     t, store = read_tables(spark, root), f"{store_root(spark, root)}/refresh"
-    appended = loading.store_increment(t, parse_exam_lines(t.exam_csv_lines).exams, store, "exam_export")
-    return loading.refresh_daily_volume(t, appended, store, "exam_export")
+    exams, export = (delivery_name(spark, streams.source_path(root, name)) for name in ("imaging_exam", "exam_csv_lines"))
+    appended = loading.store_increment(t, parse_exam_lines(t.exam_csv_lines).exams, store, export, exams)
+    return loading.refresh_daily_volume(t, appended, store, export, exams)
 
 
 def build_exam_fact(spark: SparkSession, root: str) -> DataFrame:
     """Writes the exam fact table partitioned by end date and returns it."""
     fact = loading.build_exam_fact(read_tables(spark, root))
-    return loading.write_exam_fact(fact, f"{store_root(spark, root)}/exam_fact")
+    return loading.write_exam_fact(fact, next_version(spark, f"{store_root(spark, root)}/exam_fact"))
 
 
 def stream_daily_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -320,6 +327,38 @@ def stream_stat_sla_alerts(spark: SparkSession, root: str) -> DataFrame:
     return streams.read_alerts(spark, store)
 
 
+def overdue_stat_orders_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streams orders and exams, lets an hour pass after the newest order, and returns the alerts that stand."""
+    store = f"{store_root(spark, root)}/overdue_stat_orders"
+    orders, exams = (streams.source_path(root, name) for name in ("imaging_order", "imaging_exam"))
+    overdue.run_overdue_stream(spark, orders, exams, store)
+    newest = read_tables(spark, root).order.agg(F.max("order_time")).first()[0]
+    if newest is not None:
+        overdue.tick(spark, store, newest + dt.timedelta(minutes=62))
+        overdue.run_overdue_stream(spark, orders, exams, store)
+    return overdue.read_overdue_orders(spark, store)
+
+
+def volume_cube(spark: SparkSession, root: str) -> DataFrame:
+    return waits.volume_cube(read_tables(spark, root))
+
+
+def wait_survival_curve(spark: SparkSession, root: str) -> DataFrame:
+    return waits.wait_survival_curve(read_tables(spark, root))
+
+
+def case_mix_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    return waits.case_mix_turnaround(read_tables(spark, root))
+
+
+def wait_confidence_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return waits.wait_confidence_intervals(read_tables(spark, root))
+
+
+def turnaround_change_points(spark: SparkSession, root: str) -> DataFrame:
+    return waits.turnaround_change_points(read_tables(spark, root))
+
+
 def stream_exam_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Streams the export lines and returns the typed rows ingested so far."""
     store = f"{store_root(spark, root)}/stream_exam_csv_ingest"

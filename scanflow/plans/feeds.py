@@ -25,6 +25,9 @@ LATE_SECONDS = 3600
 MERGED_SCHEMA = ("exam_id bigint, order_id bigint, proc_id int, department_id int, exam_start_dttm timestamp_ntz, "
                  "exam_end_dttm timestamp_ntz, exam_status string, last_update_id bigint")
 
+CHANGE_SCHEMA = ("exam_id bigint, update_id bigint, exam_status string, exam_start_dttm timestamp_ntz, "
+                 "exam_end_dttm timestamp_ntz, event_time timestamp_ntz")
+
 
 def unique_updates(updates: DataFrame) -> DataFrame:
     """The feed with each redelivered update kept once."""
@@ -62,29 +65,20 @@ def merge_exam_updates(t: ImagingTables) -> DataFrame:
     return apply_updates(t.exam.distinct(), latest_updates(t.exam_update))
 
 
-def store_merged_exams(t: ImagingTables, store: str) -> DataFrame:
-    """Merge the feed into the stored exam table and quarantine updates for unknown exams.
+def store_merged_exams(t: ImagingTables, store: str, feed: str = "feed", exams: str = "exams") -> DataFrame:
+    """Merge the feed into the bundle's exams, store the result and quarantine updates for unknown exams.
 
-    The table starts with the bundle's distinct exams. A merge that changes anything writes the whole table
-    as its next version, so readers always find a complete one; a feed already merged writes nothing.
+    ``feed`` and ``exams`` name the present state of the two tables. Each delivery of the feed is kept as its latest
+    change per exam, so a later merge still knows the changes of deliveries that are gone. A merge writes a
+    whole new table and leaves earlier ones alone; if neither state is new, nothing is written.
     """
-    path, version = f"{store}/imaging_exam", 0
-    while part_complete(t.spark, path, version + 1):
-        version += 1
-    winners = latest_updates(t.exam_update)
-    exams = t.exam.distinct()
-    if version:
-        exams = _merged_version(t, path, version)
-        news = exams.join(winners, "exam_id").where(~F.col("update_id").eqNullSafe(F.col("last_update_id")))
-        if news.isEmpty():
-            return exams
-    write_part(unknown_exam_updates(t), f"{store}/quarantine", version + 1)
-    write_part(apply_updates(exams, winners), path, version + 1)
-    return _merged_version(t, path, version + 1)
-
-
-def _merged_version(t: ImagingTables, path: str, version: int) -> DataFrame:
-    return read_parts(t.spark, path, MERGED_SCHEMA).where(F.col("part") == str(version)).drop("part")
+    changes, path, version = f"{store}/changes", f"{store}/imaging_exam", f"{exams}-{feed}"
+    if not part_complete(t.spark, path, version):
+        write_part(latest_updates(t.exam_update), changes, feed)
+        write_part(unknown_exam_updates(t), f"{store}/quarantine", feed)
+        winners = latest_updates(read_parts(t.spark, changes, CHANGE_SCHEMA))
+        write_part(apply_updates(t.exam.distinct(), winners), path, version)
+    return read_parts(t.spark, path, MERGED_SCHEMA).where(F.col("part") == version).drop("part")
 
 
 def unknown_exam_updates(t: ImagingTables) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,16 +75,22 @@ def stored(df: DataFrame) -> DataFrame:
 def store_root(spark: SparkSession, dataset_root: str) -> str:
     """Folder where jobs keep their stored tables for one source dataset.
 
-    It lies in the session's warehouse. Its name holds the last part of the dataset's path and a hash of the
-    names, sizes and times of all its files. Datasets never mix, and a dataset whose files changed starts anew.
+    It lies in the session's warehouse. Its name holds the last part of the dataset's path and a hash of the whole path,
+    so datasets never mix, and a dataset that new files reach keeps its stores.
     """
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     unset = warehouse.removeprefix("file:") == os.path.join(os.getcwd(), "spark-warehouse")
     if unset and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.sql.warehouse.dir must name a shared folder on a cluster")
     path = os.path.normpath(dataset_root)
-    # Only names, sizes and times are read here, never the contents.
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(dataset_root)
+    return f"{warehouse}/scanflow/{os.path.basename(path) or 'data'}-{sha256(path.encode()).hexdigest()[:16]}"
+
+
+def delivery_name(spark: SparkSession, path: str) -> str:
+    """A name for the rows that a table's files hold now: a hash of the files' names, sizes and times.
+
+    Loads store their rows under it. The same files loaded again replace their own rows; other files add to them.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
              .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
-    state = files.agg(F.bit_xor("file")).first()[0] or 0
-    return f"{warehouse}/scanflow/{os.path.basename(path) or 'data'}-{state & (2**64 - 1):016x}"
+    return f"{(files.agg(F.bit_xor('file')).first()[0] or 0) & (2**64 - 1):016x}"

@@ -20,6 +20,19 @@ def part_complete(spark: SparkSession, path: str, part: str | int) -> bool:
     return path_exists(spark, f"{path}/part={part}/_SUCCESS")
 
 
+def next_version(spark: SparkSession, path: str) -> str:
+    """A new folder ``{path}/version=N`` for the next version of what is stored at ``path``.
+
+    Earlier versions stay as they are, so a stop while writing loses nothing, and results that read them remain valid.
+    Delete old versions once nobody reads them.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(hadoop_path)] if files.exists(hadoop_path) else []
+    numbers = [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
+    return f"{path}/version={max(numbers, default=0) + 1}"
+
+
 def write_part(rows: DataFrame, path: str, part: str | int) -> None:
     """Store ``rows`` as one part of the table at ``path``, in place of that part's earlier rows."""
     rows.write.mode("overwrite").parquet(f"{path}/part={part}")

@@ -55,10 +55,12 @@ class ImagingTables:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, unreadable: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
         self._frames = dict(frames or {})
+        #: Rows that could not be read as their table's types, in the form of a load's quarantine.
+        self.unreadable = dict(unreadable or {})
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -71,7 +73,7 @@ class ImagingTables:
         """A copy of the bundle with one table replaced."""
         frames = dict(self._frames)
         frames[name] = df
-        return ImagingTables(self.spark, self.root, frames)
+        return ImagingTables(self.spark, self.root, frames, self.unreadable)
 
     @cached_property
     def patient(self) -> DataFrame:
@@ -115,16 +117,29 @@ def tables_in_namespace(spark: SparkSession, namespace: str) -> ImagingTables:
 def read_csv_tables(spark: SparkSession, root: str) -> ImagingTables:
     """Bundle of the five imaging tables delivered as comma-separated files at ``{root}/{table}.csv``.
 
-    Columns come in declared order below a header line. Empty fields and the word ``NULL`` are null, and so are
-    values that don't read as their column's type. Quoted text may hold commas, quotes and line breaks, so
-    Spark reads each file in one task: deliver a large table as a folder of many files.
+    Columns are found by the names in the header line, in any order and case; further ones are left out. A table that
+    lacks a column is refused, and so is one whose files have different headers. Empty fields and the word ``NULL``
+    are null. A row with a value that doesn't read as its column's type goes to the bundle's ``unreadable`` rows.
+    Quoted text may hold commas, quotes and line breaks, so Spark reads each file in one task: deliver a large
+    table as a folder of many files.
     """
-    frames = {}
+    frames, unreadable = {}, {}
     for name in IMAGING_TABLES:
-        schema = SCHEMAS[name]
-        text = T.StructType([T.StructField(f.name, _STR) for f in schema])
-        rows = (spark.read.schema(text).option("header", True).option("multiLine", True).option("escape", '"')
-                .option("enforceSchema", True).csv(f"{root.rstrip('/')}/{name}.csv"))
-        frames[name] = rows.select(*[F.when(~F.col(f.name).isin("", "NULL"), F.col(f.name)).try_cast(f.dataType)
-                                     .alias(f.name) for f in schema])
-    return ImagingTables(spark, frames=frames)
+        schema, path = SCHEMAS[name], f"{root.rstrip('/')}/{name}.csv"
+        reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                  .option("enforceSchema", False))
+        header = reader.csv(path).columns
+        given = {column.strip().lstrip("\ufeff").lower(): column for column in header}
+        missing = [column for column in schema.names if column not in given]
+        if missing or len(given) < len(header):
+            raise ValueError(f"{path}: the header {header} lacks {missing}" if missing else f"{path}: {header} repeats a column")
+        rows = reader.schema(T.StructType([T.StructField(column, _STR) for column in header])).csv(path)
+        text = lambda column: F.col(f"`{given[column]}`")
+        rows = rows.select(*[F.when(~text(f.name).isin("", "NULL"), text(f.name)).alias(f.name) for f in schema])
+        broken = [F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name)) for f in schema]
+        rows = rows.withColumn("_unreadable", F.coalesce(*broken))
+        frames[name] = rows.where("_unreadable is null").select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
+        unreadable[name] = rows.where("_unreadable is not null").select(
+            F.lit(name).alias("table_name"), F.concat(F.lit("unreadable "), "_unreadable").alias("rule"),
+            F.col(schema.names[0]).try_cast("bigint").alias("key_value"), F.to_json(F.struct(*schema.names)).alias("row"))
+    return ImagingTables(spark, frames=frames, unreadable=unreadable)

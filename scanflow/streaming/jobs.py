@@ -5,7 +5,8 @@ after a stop. Every micro-batch writes only what it changed, as one part of a st
 that runs again after a failure replaces its own part. Readers take the newest value of each key. Work
 per batch thus follows the batch, not the history, and no stored row is ever rewritten in place.
 
-Progress lies beside the stored tables: both must live on the cluster's shared storage and go together.
+Progress lies beside the stored tables: both must live on the cluster's shared storage and go together. New rows arrive
+in new files; a file that is rewritten in place is not read again.
 Rows may arrive however late, so state is kept for good; use the RocksDB state store, as
 ``build_session`` does, to hold it on disk.
 """
@@ -52,7 +53,7 @@ def stream_source(spark: SparkSession, path: str, table: str, max_files: int | N
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, apply, store: str, name: str, once: bool, mode: str = "append") -> StreamingQuery:
+def run_stream(stream: DataFrame, apply, store: str, name: str, once: bool, mode: str = "append") -> StreamingQuery:
     """Start a stream whose progress lies at ``{store}/_progress/{name}``; with ``once`` wait for its end."""
     writer = (stream.writeStream.foreachBatch(apply).outputMode(mode)
               .option("checkpointLocation", f"{store.rstrip('/')}/_progress/{name}"))
@@ -72,7 +73,7 @@ def run_daily_volume_stream(spark: SparkSession, source: str, store: str, max_fi
               .where(F.col("exam_end_dttm").isNotNull()).select(*EXAM_COLUMNS).dropDuplicates()
               .groupBy(F.to_date("exam_end_dttm").alias("ct_exam_date"))
               .agg(F.count(F.lit(1)).alias("total_exams")))
-    return _run(counts, lambda batch, batch_id: write_part(batch, f"{store}/daily_volume", batch_id),
+    return run_stream(counts, lambda batch, batch_id: write_part(batch, f"{store}/daily_volume", batch_id),
                 store, "daily_volume", once, mode="update")
 
 
@@ -94,7 +95,7 @@ def run_exam_update_stream(spark: SparkSession, source: str, store: str, max_fil
                            once: bool = True) -> StreamingQuery:
     """Stream the update feed from ``source`` and store each exam's latest state as it changes."""
     latest = _latest(stream_source(spark, source, "exam_update", max_files))
-    return _run(latest, lambda batch, batch_id: write_part(batch, f"{store}/exam_state", batch_id),
+    return run_stream(latest, lambda batch, batch_id: write_part(batch, f"{store}/exam_state", batch_id),
                 store, "exam_state", once, mode="update")
 
 
@@ -130,7 +131,7 @@ def run_stat_alert_stream(spark: SparkSession, source: str, exams: DataFrame, or
 
     completed = (stream_source(spark, source, "exam_update", max_files)
                  .where((F.col("exam_status") == "COMPLETED") & F.col("exam_end_dttm").isNotNull()))
-    return _run(completed, apply, store, "stat_sla_alerts", once)
+    return run_stream(completed, apply, store, "stat_sla_alerts", once)
 
 
 def read_alerts(spark: SparkSession, store: str) -> DataFrame:
@@ -158,7 +159,7 @@ def run_export_ingest_stream(spark: SparkSession, source: str, store: str, max_f
         write_part(parsed.rejected_files, f"{store}/quarantine/files", batch_id)
         write_part(tagged.select("file_name").distinct(), files, batch_id)
 
-    return _run(stream_source(spark, source, "exam_csv_lines", max_files), apply, store, "export_ingest", once)
+    return run_stream(stream_source(spark, source, "exam_csv_lines", max_files), apply, store, "export_ingest", once)
 
 
 def read_ingested_exams(spark: SparkSession, store: str) -> DataFrame:

@@ -100,12 +100,75 @@ def test_merge_twice_changes_nothing(spark, tmp_path):
     assert sorted((r["exam_id"], r["exam_status"], r["last_update_id"]) for r in first) == [
         (1, "NO_SHOW", 1), (2, "COMPLETED", None), (3, "COMPLETED", None)]
     assert sorted(feeds.store_merged_exams(t, str(tmp_path)).collect()) == sorted(first)
-    assert [p.name for p in (tmp_path / "imaging_exam").iterdir()] == ["part=1"]
+    assert len(list((tmp_path / "imaging_exam").iterdir())) == 1
     assert [r["exam_id"] for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == [77]
     merged = t.with_table("imaging_exam", spark.createDataFrame(first).select(t.exam.columns))
     assert feeds.exam_update_reconciliation(merged, window_hours=0).count() == 0
 
 
+def test_each_delivery_of_the_feed_stays_merged(spark, tmp_path):
+    first = _tables(spark, exam_update=[_update(1, 1, 5, "NO_SHOW"), _update(2, 2, 5, "NO_SHOW")])
+    second = _tables(spark, exam_update=[_update(3, 1, 4), _update(4, 2, 6)], imaging_exam=[_exam(i) for i in (1, 2, 3, 4)])
+    before = feeds.store_merged_exams(first, str(tmp_path), "monday", "a")
+    after = feeds.store_merged_exams(second, str(tmp_path), "tuesday", "b")
+    assert sorted((r["exam_id"], r["last_update_id"]) for r in before.collect()) == [(1, 1), (2, 2), (3, None)]
+    assert sorted((r["exam_id"], r["last_update_id"]) for r in after.collect()) == [(1, 1), (2, 4), (3, None), (4, None)]
+
+
+#: Tables of a small made-up dataset, the files that land later, and what each job returns before and after.
+LANDING = {
+    "stream_daily_volume": ("imaging_exam", [_exam(1)], [_exam(2), _exam(3)], 1, 1),
+    "stream_exam_updates": ("exam_update", [_update(1, 1, 3)], [_update(2, 2, 3)], 1, 2),
+    "stream_stat_sla_alerts": ("exam_update", [_update(1, 1, 3)], [_update(2, 2, 3)], 1, 2),
+    "stream_exam_csv_ingest": ("exam_csv_lines", _lines("a.csv", 5), _lines("b.csv", 6), 1, 2),
+    # The rows that the first load stored are no longer new to the second.
+    "append_exam_increment": ("exam_csv_lines", _lines("a.csv", 5), _lines("b.csv", 6), 1, 1),
+}
+
+
+def _write(t, folder):
+    for name in SCHEMAS:
+        t.table(name).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+
+
+@pytest.mark.parametrize("name", LANDING)
+def test_stores_live_on_when_files_arrive(spark, tmp_path, name):
+    table, early, late, before, after = LANDING[name]
+    folder = str(tmp_path / "data")
+    _write(_tables(spark, **{table: early}), folder)
+    job = getattr(jobs, name)
+    first = job(spark, folder)
+    assert first.count() == before
+    spark.createDataFrame(late, SCHEMAS[table]).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+    assert job(spark, folder).count() == after
+    if name.startswith("stream"):
+        # The second run read the new file only.
+        progress = os.path.join(store_root(spark, folder).removeprefix("file:"), name, "_progress")
+        batches = [sorted(p for p in os.listdir(os.path.join(progress, stream, "sources", "0")) if p.isdigit())
+                   for stream in os.listdir(progress)]
+        assert batches == [["0", "1"]]
+
+
+def test_different_deliveries_stay_in_the_exam_table(spark, tmp_path):
+    t, store = _tables(spark), str(tmp_path)
+    for load, exam_id in (("monday", 4), ("tuesday", 5)):
+        lines = spark.createDataFrame(_lines(f"{load}.csv", exam_id), SCHEMAS["exam_csv_lines"])
+        assert [r["exam_id"] for r in loading.store_increment(t, parse_exam_lines(lines).exams, store, load).collect()] == [exam_id]
+    assert sorted(r["exam_id"] for r in spark.read.parquet(f"{store}/imaging_exam").collect()) == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("name", ["build_exam_history", "build_exam_fact", "load_imaging_tables", "integrity_report",
+                                  "parse_exam_csv_export", "merge_duplicate_patients", "merge_exam_updates"])
+def test_first_result_stays_readable_after_a_second_call(spark, tmp_path, name):
+    folder = str(tmp_path / "data")
+    _write(_tables(spark, exam_update=[_update(1, 1, 3)], exam_csv_lines=_lines("a.csv", 5)), folder)
+    job = getattr(jobs, name)
+    first = job(spark, folder)
+    second = job(spark, folder)
+    rows = sorted(map(str, first.collect()))
+    assert rows and rows == sorted(map(str, second.collect()))
+
+
 def test_datasets_with_one_folder_name_keep_apart_and_changes_are_seen(spark, tmp_path):
     def write(folder, exams):
         frame = spark.createDataFrame(exams, SCHEMAS["imaging_exam"])
@@ -148,6 +211,29 @@ def test_reports_over_tables_loaded_from_csv(spark, tmp_path):
     assert "start_wait_by_procedure" in [r["report"] for r in reports.whole_analysis(t).collect()]
 
 
+def test_csv_header_decides_and_broken_values_are_kept_aside(spark, tmp_path):
+    files = {
+        "patient": "PAT_ID,PAT_MRN_ID,PAT_NAME,DOB,SEX\n1,M1,DOE,1990-01-01,F\n2,M2,ROE,1990-13-01,M\n",
+        "department": "DEPARTMENT_NAME,DEPARTMENT_ID\nEmergency,1\n",
+        "imaging_procedure": "PROC_ID,PROC_NAME,MODALITY,CONTRAST_FLAG\n1,CT Head,CT,N\n",
+        "imaging_order": "ORDER_ID,PAT_ID,PROC_ID,ORDER_TIME,PRIORITY_\n10,1,1,2025-11-21 08:00:00,STAT\n",
+        # The two ids stand in each other's place, and one end time is broken.
+        "imaging_exam": "ORDER_ID,EXAM_ID,PROC_ID,DEPARTMENT_ID,EXAM_START_DTTM,EXAM_END_DTTM,EXAM_STATUS,NOTE\n"
+                        "10,7,1,1,2025-11-21 08:30:00,2025-11-21 09:00:00,COMPLETED,x\n"
+                        "10,8,1,1,2025-11-21 08:30:00,2025-11-21 9 o'clock,COMPLETED,y\n"}
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    delivered = read_csv_tables(spark, str(tmp_path))
+    assert [tuple(r)[:2] for r in delivered.exam.collect()] == [(7, 10)]
+    summary = {r["table_name"]: tuple(r)[1:] for r in loading.load_imaging_tables(delivered, str(tmp_path / "store")).collect()}
+    assert summary["imaging_exam"] == (2, 1, 1) and summary["patient"] == (2, 1, 1)
+    kept = spark.read.parquet(str(tmp_path / "store" / "quarantine" / "imaging_exam")).collect()
+    assert [(r["rule"], r["key_value"]) for r in kept] == [("unreadable exam_end_dttm", 8)] and "o'clock" in kept[0]["row"]
+    (tmp_path / "department.csv").write_text("DEPARTMENT_ID,NAME\n1,Emergency\n")
+    with pytest.raises(ValueError, match="department_name"):
+        read_csv_tables(spark, str(tmp_path))
+
+
 def test_merged_patients_keep_every_registration_and_order(spark, tmp_path):
     rows = [(5, "M1", "doe, jo", None, None), (2, "M1", "DOE, Jo", None, "F"), (3, "M3", "ROE, Al", None, "M")]
     orders = [(1, 5, 1, BASE, "STAT"), (2, 2, 1, BASE, "STAT"), (2, 2, 1, BASE, "STAT"), (3, 88, 1, BASE, "STAT")]
