@@ -34,7 +34,8 @@ def sampled_keys(rows: DataFrame, key: str, stratum: str, per_stratum: int) -> D
 
 def rows_with_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """Rows whose key was chosen by :func:`sampled_keys`; the choice is small enough to broadcast."""
-    return rows.join(F.broadcast(keys), F.xxhash64(F.col(key), F.lit(17)) == F.col("_hash"), "left_semi")
+    chosen = F.broadcast(keys.alias("chosen"))
+    return rows.join(chosen, F.xxhash64(rows[key], F.lit(17)) == F.col("chosen._hash"), "left_semi")
 
 
 def text_groups(texts: list[str], characters: int = 1 << 20) -> Iterator[list[str]]:

@@ -13,7 +13,8 @@ from dataclasses import dataclass, field
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+)>|<[/!?][^>]*>?""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none""", re.I)
+#: The attribute ``hidden``, or a style that shows nothing; not names like ``overflow-hidden``.
+_HIDDEN = re.compile(r"""^(?>[^"']|"[^"]*"|'[^']*')*?\s(?:hidden(?=[\s=/]|$)|style\s*=\s*["']?[^"']*\bdisplay\s*:\s*none)""", re.I)
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody

@@ -83,12 +83,12 @@ def train_extractor(pages: int = 1000, seed: int = 11) -> BoostedTrees:
 
 
 def article_text(nodes: list[Node], margins: np.ndarray) -> str:
-    """Text of the leaves that the best consistent choice keeps.
+    """Text of the leaves that the best consistent choice keeps. What a page hides is never kept.
 
     A kept node needs kept ancestors. Among all such choices, the one with the largest sum of log-odds
     wins: each subtree is worth what its node and its best children add up to, or nothing.
     """
-    worth = margins.copy()
+    worth = np.where([node.hidden for node in nodes], -np.inf, margins)
     for number in range(len(nodes) - 1, 0, -1):
         if worth[number] > 0:
             worth[nodes[number].parent] += worth[number]

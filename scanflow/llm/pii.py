@@ -106,23 +106,31 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def span_digests(found: DataFrame) -> DataFrame:
-    """Counts per base kind, a hash of the base spans and all spans as ``kind:start:end`` text."""
+    """Counts per base kind, a hash of the base spans, all spans as ``kind:start:end`` text, and their ``scores``."""
     listed = lambda spans: f"array_join(transform({spans}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')"
     base = f"filter(found, x -> x.rank < {len(BASE_KINDS)})"
     return found.select(
         "doc_id",
         *[F.expr(f"cast(size(filter(found, x -> x.kind = '{k.name}')) as bigint)").alias(f"n_{k.name}")
           for k in BASE_KINDS],
-        F.sha2(F.expr(listed(base)), 256).alias("base_sha256"), F.expr(listed("found")).alias("spans"))
+        F.sha2(F.expr(listed(base)), 256).alias("base_sha256"), F.expr(listed("found")).alias("spans"),
+        F.expr("transform(found, x -> round(x.score, 2))").alias("scores"))
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind in brackets; null texts stay null.
 
-    Kinds are replaced one after the other, so overlapping spans of two kinds leave nothing readable.
+    Kinds are replaced one after the other, so overlapping spans of two kinds leave nothing readable. Everything else
+    stays as it is, and so do repeated rows and all other columns.
     """
+    # Other columns wait in a struct, so no name of theirs can clash. The marker itself is rare in texts; where it
+    # occurs, it is spelled out meanwhile.
+    marked = F.coalesce(F.contains("text", F.lit(_MARK)), F.lit(False))
+    spelled = F.replace(F.replace("text", F.lit(_STAND_IN), F.lit(_STAND_IN + "s")), F.lit(_MARK), F.lit(_STAND_IN + "m"))
+    work = docs.select(F.struct("*").alias("row"), marked.alias("marked"), F.when(marked, spelled).otherwise(F.col("text")).alias("text"))
     for kind in KINDS:
-        docs = docs.withColumn("_parts", _parts(F.col("text"), kind)).withColumn("text", F.expr(
-            f"array_join(transform(_parts, (m, i) -> if(i % 2 = 1 and {kind.confirm}, '[{kind.name.upper()}]', m)), '')")
-        ).drop("_parts")
-    return docs
+        work = work.withColumn("parts", _parts(F.col("text"), kind)).select("row", "marked", F.expr(
+            f"array_join(transform(parts, (m, i) -> if(i % 2 = 1 and {kind.confirm}, '[{kind.name.upper()}]', m)), '')").alias("text"))
+    plain = F.replace(F.replace("text", F.lit(_STAND_IN + "m"), F.lit(_MARK)), F.lit(_STAND_IN + "s"), F.lit(_STAND_IN))
+    clean = F.when(F.col("marked"), plain).otherwise(F.col("text"))
+    return work.select(F.col("row").withField("text", clean).alias("row")).select("row.*")
