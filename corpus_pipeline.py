@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanflow.llm import bpe, jaccard, language, mixing, pii
-from scanflow.session import checkpoint_dir
+from scanflow.session import checkpoint_dir, stored
 
 #: Least mean probability of the predicted language for a document to stay.
 LEAST_SCORE = 0.3
@@ -32,7 +32,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    A ``doc_id`` that several rows repeat keeps one of them. Rows without ``doc_id`` are left out.
+    """
+    ids = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = stored(docs.join(ids, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    if repeated.isEmpty():
+        docs = docs.where("doc_id is not null")
+    else:
+        docs = stored(docs.where("doc_id is not null").join(repeated.select("doc_id"), "doc_id", "left_anti")
+                      .select(docs.columns).unionByName(repeated))
     classes = jaccard.link_documents(docs, words=5, percent=80)
     repeats = classes.where("doc_id != component_id").select("doc_id")
     return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
@@ -51,8 +61,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     plan = mixing.mix_documents(docs)
     passes = F.array(*[F.when(2 * F.col(f"taken_{n}") >= F.col("size"), F.col(f"position_{n}")) for n in (1, 2)])
-    placed = plan.select("doc_id", F.explode(F.array_compact(passes)).alias("_position"))
-    return docs.join(placed, "doc_id").orderBy("_position", "doc_id").select(docs.columns)
+    placed = plan.select("doc_id", F.explode(F.array_compact(passes)).alias("position"))
+    return (docs.select("doc_id", F.struct("*").alias("row")).join(placed, "doc_id").orderBy("position", "doc_id")
+            .select("row.*"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
