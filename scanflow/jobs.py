@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanflow.plans import approximate, feeds, loading, models, operations, patients, quality, reports, waits
+from scanflow.plans import approximate, feeds, loading, models, operations, patients, persons, quality, reports, waits
 from scanflow.session import delivery_name, store_root
 from scanflow.sources.exam_export import parse_exam_lines
 from scanflow.sources.parts import next_version
@@ -339,6 +339,12 @@ def overdue_stat_orders_stream(spark: SparkSession, root: str) -> DataFrame:
     return overdue.read_overdue_orders(spark, store)
 
 
+def patients_in_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Brings the stored daily summaries up to date and answers every period of whole months from them."""
+    return persons.patients_by_period(
+        persons.store_daily_patients(read_tables(spark, root), f"{store_root(spark, root)}/daily_patients"))
+
+
 def volume_cube(spark: SparkSession, root: str) -> DataFrame:
     return waits.volume_cube(read_tables(spark, root))
 
