@@ -123,14 +123,12 @@ def redact(docs: DataFrame) -> DataFrame:
     Kinds are replaced one after the other, so overlapping spans of two kinds leave nothing readable. Everything else
     stays as it is, and so do repeated rows and all other columns.
     """
-    # Other columns wait in a struct, so no name of theirs can clash. The marker itself is rare in texts; where it
-    # occurs, it is spelled out meanwhile.
-    marked = F.coalesce(F.contains("text", F.lit(_MARK)), F.lit(False))
+    # Other columns wait in a struct, so no name of theirs can clash. The marker is spelled out meanwhile. Each step names
+    # the text once: Spark computes an expression anew for every mention.
     spelled = F.replace(F.replace("text", F.lit(_STAND_IN), F.lit(_STAND_IN + "s")), F.lit(_MARK), F.lit(_STAND_IN + "m"))
-    work = docs.select(F.struct("*").alias("row"), marked.alias("marked"), F.when(marked, spelled).otherwise(F.col("text")).alias("text"))
+    work = docs.select(F.struct("*").alias("row"), spelled.alias("text"))
     for kind in KINDS:
-        work = work.withColumn("parts", _parts(F.col("text"), kind)).select("row", "marked", F.expr(
+        work = work.withColumn("parts", _parts(F.col("text"), kind)).select("row", F.expr(
             f"array_join(transform(parts, (m, i) -> if(i % 2 = 1 and {kind.confirm}, '[{kind.name.upper()}]', m)), '')").alias("text"))
-    plain = F.replace(F.replace("text", F.lit(_STAND_IN + "m"), F.lit(_MARK)), F.lit(_STAND_IN + "s"), F.lit(_STAND_IN))
-    clean = F.when(F.col("marked"), plain).otherwise(F.col("text"))
-    return work.select(F.col("row").withField("text", clean).alias("row")).select("row.*")
+    clean = F.replace(F.replace("text", F.lit(_STAND_IN + "m"), F.lit(_MARK)), F.lit(_STAND_IN + "s"), F.lit(_STAND_IN))
+    return work.select(*[clean.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
