@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanflow.functions import minutes_between
 from scanflow.operators.components import connected_components, star_edges
 from scanflow.operators.joins import exam_order_pairs
 from scanflow.operators.sessions import gap_sessions
+from scanflow.operators.timelines import latest_of_others
 from scanflow.sources.tables import ImagingTables
 
 VISIT_GAP_SECONDS = 4 * 3600
@@ -57,51 +58,21 @@ def repeat_imaging_within_30_days(t: ImagingTables,
 
     For each exam, the previous exam is the other exam of the same patient
     and performed procedure with the latest end at or before this start,
-    ties to the larger exam id. End events and exam starts are merged into
-    one time line per patient and procedure, ends first at equal times.
-    The latest end so far is carried forward with ``last(ignorenulls)``; to
-    skip the exam's own id, every end also carries the latest earlier end
-    of a different exam (the end of the previous run of equal ids).
+    ties to the larger exam id. Every exam puts its end and its start on
+    the time line of its patient and procedure; the starts ask for the
+    latest end of another exam.
     """
     pairs = exam_order_pairs(
         t.exam.where(F.col("exam_start_dttm").isNotNull() & F.col("exam_end_dttm").isNotNull()),
         t.order)
-    pairs = (pairs.select("exam_id", "pat_id", F.col("performed_proc_id").alias("proc_id"),
-                          "exam_start_dttm", "exam_end_dttm")
-             .where(F.col("pat_id").isNotNull() & F.col("proc_id").isNotNull()))
-    group = ["pat_id", "proc_id"]
-    ends = pairs.select(*group, F.col("exam_end_dttm").alias("_t"), F.lit(0).alias("_kind"),
-                        "exam_id").distinct()
-    run_order = Window.partitionBy(*group).orderBy("_t", "exam_id")
-    ends = (ends.withColumn("_new_run", F.coalesce(
-                (F.lag("exam_id").over(run_order) != F.col("exam_id")).cast("int"), F.lit(1)))
-            .withColumn("_run", F.sum("_new_run").over(run_order.rowsBetween(Window.unboundedPreceding, 0))))
-    run_last = (ends.groupBy(*group, "_run")
-                .agg(F.max(F.struct("_t", "exam_id")).alias("_last_of_run")))
-    prev_run = run_last.select(*group, (F.col("_run") + 1).alias("_run"),
-                               F.col("_last_of_run").alias("_other"))
-    ends = ends.join(prev_run, group + ["_run"], "left").select(
-        *group, "_t", "_kind", "exam_id",
-        F.struct(F.col("_t").alias("t"), F.col("exam_id").alias("id"),
-                 F.col("_other._t").alias("other_t"), F.col("_other.exam_id").alias("other_id"))
-        .alias("_end"))
-    starts = pairs.select(*group, F.col("exam_start_dttm").alias("_t"), F.lit(1).alias("_kind"),
-                          "exam_id", F.lit(None).alias("_end"))
-    timeline = ends.unionByName(starts.withColumn(
-        "_end", F.col("_end").cast(ends.schema["_end"].dataType)))
-    upto = (Window.partitionBy(*group).orderBy("_t", "_kind", "exam_id")
-            .rowsBetween(Window.unboundedPreceding, 0))
-    seen = timeline.withColumn("_latest", F.last("_end", ignorenulls=True).over(upto))
-    queries = seen.where(F.col("_kind") == 1)
-    own = F.col("_latest.id") == F.col("exam_id")
-    prev_t = F.when(own, F.col("_latest.other_t")).otherwise(F.col("_latest.t"))
-    prev_id = F.when(own, F.col("_latest.other_id")).otherwise(F.col("_latest.id"))
-    found = queries.select("exam_id", *group, F.col("_t").alias("_start"),
-                           prev_t.alias("_prev_end"), prev_id.alias("previous_exam_id"))
-    within = F.col("_prev_end") >= F.col("_start") - F.expr(f"INTERVAL {int(window_seconds)} SECONDS")
-    return (found.where(F.col("previous_exam_id").isNotNull() & within)
-            .select("exam_id", "pat_id", "proc_id", "previous_exam_id",
-                    minutes_between("_prev_end", "_start").alias("gap_minutes"))
+    moments = F.array(F.struct(F.col("exam_end_dttm").alias("at"), F.lit(False).alias("starts")),
+                      F.struct(F.col("exam_start_dttm").alias("at"), F.lit(True).alias("starts")))
+    events = pairs.select("exam_id", "pat_id", F.col("performed_proc_id").alias("proc_id"), F.inline(moments))
+    found = latest_of_others(events, ["pat_id", "proc_id"], "at", "exam_id", "starts")
+    within = F.col("latest.at") >= F.col("at") - F.expr(f"INTERVAL {int(window_seconds)} SECONDS")
+    return (found.where(within)
+            .select("exam_id", "pat_id", "proc_id", F.col("latest.who").alias("previous_exam_id"),
+                    minutes_between("latest.at", "at").alias("gap_minutes"))
             .orderBy("pat_id", "proc_id", "exam_id"))
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The header line every export file starts with.
@@ -57,14 +57,14 @@ def _as_timestamp(text: Column) -> tuple[Column, Column]:
 def tag_exam_lines(lines: DataFrame) -> DataFrame:
     """Every line after its file's header, typed, with the ``reason`` why it is bad or null.
 
-    Files with a wrong header keep all their lines, with reason ``wrong header``. Lines are
-    hash-partitioned by file once. Files are at most a few hundred lines, so a window per file is small.
+    Files with a wrong header keep all their lines, with reason ``wrong header``. Each file's header is found by an
+    aggregate and joined to the file's lines, so that several tasks can share the lines of a long file.
     """
     clean = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "\r$", "")
-    first = Window.partitionBy("file_name")
-    with_header = (lines.withColumn("text", clean).where(F.col("text") != "")
-                   .withColumn("_header_no", F.min("line_no").over(first))
-                   .withColumn("header", F.min_by("text", "line_no").over(first)))
+    filled = lines.withColumn("text", clean).where(F.col("text") != "")
+    headers = (filled.groupBy("file_name").agg(F.min(F.struct("line_no", "text")).alias("_first"))
+               .select("file_name", F.col("_first.line_no").alias("_header_no"), F.col("_first.text").alias("header")))
+    with_header = filled.join(headers, "file_name")
     good_file = F.col("header") == EXPORT_HEADER
     parts = F.split(F.col("text"), ",", -1)
     exam_id, bad_exam = _as_int(_field(parts, 0), "bigint")
