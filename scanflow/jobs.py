@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanflow.plans import approximate, feeds, loading, matching, models, operations, patients, persons, quality, reports, waits
+from scanflow.plans import (approximate, feeds, loading, matching, models, operations, patients, persons, quality, reports,
+                            similar_names, waits)
 from scanflow.session import delivery_name, store_root
 from scanflow.sources.exam_export import parse_exam_lines
 from scanflow.sources.parts import next_version
@@ -373,6 +374,10 @@ def procedures_ordered_together(spark: SparkSession, root: str) -> DataFrame:
     return matching.procedures_ordered_together(read_tables(spark, root))
 
 
+def similar_patient_names(spark: SparkSession, root: str) -> DataFrame:
+    return similar_names.similar_patient_names(read_tables(spark, root))
+
+
 def stream_exam_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Streams the export lines and returns the typed rows ingested so far."""
     store = f"{store_root(spark, root)}/stream_exam_csv_ingest"
