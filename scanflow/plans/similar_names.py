@@ -11,7 +11,7 @@ name and a piece of the birth date that some split of the errors must leave alon
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,39 +25,37 @@ MOST_ERRORS = 2
 DIGITS = 8
 
 
-def _born_pieces(errors: int) -> list[Column]:
-    """Parts of the birth date of which one stays whole: all of it, or year and day of the year."""
-    return [F.col("born")] if errors == 0 else [F.substring("born", 1, 4), F.substring("born", 5, 4)]
-
-
-def _name_pieces(errors: int, shorter_by: int, longer: bool) -> list[tuple[int, Column, Column]]:
-    """Pieces of the name as (number, length of the shorter name, text).
+def _pieces(longer: bool) -> Column:
+    """The pieces under which a record is looked for (``longer``) or found, as a constant list.
 
     The shorter name of a pair is cut evenly into ``errors + 1`` pieces. The longer one is searched for them where they can lie: at
     least one whole piece has at most as many errors before it as there are pieces before it, and likewise after it. Each
     error before a piece shifts it by one character at most.
     """
-    length, pieces = F.length("name") - shorter_by, []
-    for number in range(errors + 1):
-        start = F.floor(length * number / (errors + 1)).cast("int")
-        end = F.floor(length * (number + 1) / (errors + 1)).cast("int")
-        shifts = [s for s in range(-number, number + 1) if abs(s - shorter_by) <= errors - number] if longer else [0]
-        pieces += [(number, length, F.substring("name", start + 1 + shift, end - start)) for shift in shifts]
-    return pieces
-
-
-def _keys(longer: bool) -> Column:
-    """Hashes of the pieces under which a record is looked for (``longer``) or found."""
-    keys = []
-    for in_name in (2, 1):
-        for shorter_by in range(in_name + 1 if longer else 1):
-            for number, length, text in _name_pieces(in_name, shorter_by, longer):
-                keys += [F.xxhash64(F.lit(in_name), F.lit(half), F.lit(number), length, text, born)
-                         for half, born in enumerate(_born_pieces(MOST_ERRORS - in_name))]
-    digits = [F.substring("born", place + 1, 1) for place in range(DIGITS)]
-    masked = [F.xxhash64(F.lit(0), F.lit(8 * a + b), "name", *[d for place, d in enumerate(digits) if place not in (a, b)])
-              for a, b in combinations(range(DIGITS), 2)]
-    return F.array_distinct(F.when(F.col("namesakes") > 1, F.array(*keys, *masked)).otherwise(F.array(*keys)))
+    pieces = []
+    for errors, born_parts in ((2, [(1, 8)]), (1, [(1, 4), (5, 4)])):
+        for shorter_by, number in product(range(errors + 1 if longer else 1), range(errors + 1)):
+            shifts = [s for s in range(-number, number + 1) if abs(s - shorter_by) <= errors - number] if longer else [0]
+            pieces += [(errors, shorter_by, number, shift, *part) for shift in shifts for part in born_parts]
+    names = ("errors", "shorter_by", "number", "shift", "born_from", "born_length")
+    return F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in zip(names, piece)]) for piece in pieces])
+
+
+def _keyed(identities: DataFrame, longer: bool) -> DataFrame:
+    """Each name and birth date once per piece, with the piece's hash as ``key``."""
+    length = F.length("name") - F.col("shorter_by")
+    border = lambda number: F.floor(length * number / (F.col("errors") + 1)).cast("int")
+    start, end = border(F.col("number")), border(F.col("number") + 1)
+    by_piece = identities.select("name", "born", F.inline(_pieces(longer))).select(
+        F.xxhash64("errors", "number", "born_from", length, F.substring("name", start + F.col("shift") + 1, end - start),
+                   F.substring("born", F.col("born_from"), F.col("born_length"))).alias("key"), "name", "born")
+
+    left_out = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in combinations(range(1, DIGITS + 1), 2)])
+    others = F.concat(F.substring("born", F.lit(1), F.col("a") - 1), F.substring("born", F.col("a") + 1, F.col("b") - F.col("a") - 1),
+                      F.substring("born", F.col("b") + 1, F.lit(DIGITS)))
+    by_name = identities.where("namesakes > 1").select("name", "born", F.inline(left_out)).select(
+        F.xxhash64("a", "b", "name", others).alias("key"), "name", "born")
+    return by_piece.unionByName(by_name)
 
 
 def similar_patient_names(t: ImagingTables) -> DataFrame:
@@ -72,8 +70,7 @@ def similar_patient_names(t: ImagingTables) -> DataFrame:
     # A name has no more namesakes than there are days of birth.
     identities = (records.select("name", "born").distinct()
                   .withColumn("namesakes", F.count(F.lit(1)).over(Window.partitionBy("name"))))
-    found = identities.select(F.explode(_keys(longer=False)).alias("key"), "name", "born")
-    sought = identities.select(F.explode(_keys(longer=True)).alias("key"), F.col("name").alias("other_name"), F.col("born").alias("other_born"))
+    found, sought = _keyed(identities, longer=False), _keyed(identities, longer=True).toDF("key", "other_name", "other_born")
     digits = sum((F.substring("born", n, 1) != F.substring("other_born", n, 1)).cast("int") for n in range(1, DIGITS + 1))
     in_order = (F.struct(F.length("name"), "name", "born") < F.struct(F.length("other_name"), "other_name", "other_born"))
     close = (found.join(sought, "key").where(in_order & (digits <= MOST_ERRORS))
