@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pytest
 
@@ -251,3 +252,14 @@ def test_no_show_model_finds_a_planted_signal(spark):
              for i in range(600)]
     t = _tables(spark, imaging_order=orders, imaging_exam=exams)
     assert models.fit_no_show_model(models.no_show_training_rows(t)).metric > 0.7
+
+
+@pytest.mark.parametrize("master, warehouse, expected", [
+    ("spark://host:7077", f"file:{os.getcwd()}/spark-warehouse", "file:/shared"),
+    ("spark://host:7077", "file:/warehouse", "file:/warehouse"),
+    ("local[4]", f"file:{os.getcwd()}/spark-warehouse", f"file:{os.getcwd()}/spark-warehouse"),
+])
+def test_stores_lie_where_all_processes_see_them(master, warehouse, expected):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: "file:/shared/checkpoints-of-this-session")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": warehouse})
+    assert os.path.dirname(store_root(session, "/data/imaging")) == f"{expected}/scanflow"
