@@ -63,7 +63,8 @@ def count_words(docs: DataFrame) -> DataFrame:
                 if len(counts) > _HELD_WORDS:
                     yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
                     counts.clear()
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+        if counts:
+            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
     return (docs.where(F.col("text").isNotNull()).select("text").mapInPandas(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
