@@ -76,16 +76,19 @@ def leading_runs(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(runs)
 
 
-def family_edges(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+def family_edges(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges (``src``, ``dst``) between keys of sets that share a leading run.
 
-    ``sets`` names one document (``doc_id``) per ``set_key``. Sets that share a run within one task are tied there, and
-    only one of them goes on, so a run that very many sets share reaches no task in bulk.
+    Sets that share a run within one task are tied there, and only one of them goes on, so a run that very many sets
+    share reaches no task in bulk. Copies have one key and are tied to nothing.
     """
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), LOCAL_TEXTS):
-                found = list(shingle_sets(batch["text"].iloc[start:start + LOCAL_TEXTS].tolist(), words))
+                texts = batch["text"].iloc[start:start + LOCAL_TEXTS].fillna("").tolist()
+                found = [shingles for shingles in shingle_sets(texts, words) if len(shingles)]
+                if not found:
+                    continue
                 runs = [leading_runs(shingles, percent) for shingles in found]
                 keys = np.repeat(np.array([set_key(shingles) for shingles in found]), list(map(len, runs)))
                 runs, first, member = np.unique(np.concatenate(runs), return_index=True, return_inverse=True)
@@ -96,10 +99,7 @@ def family_edges(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
                                     "src": np.concatenate([keys[first[order]], ties[:, 0]]),
                                     "dst": np.concatenate([keys[first[order]], ties[:, 1]])})
 
-    # Leaving out the other documents moves fewer rows than joining the texts to the sets.
-    others = stored(docs.select("doc_id").join(sets, "doc_id", "left_anti"))
-    rows = (docs.select("doc_id", "text").join(others, "doc_id", "left_anti").select("text")
-            .mapInPandas(spread, "run long, src long, dst long"))
+    rows = docs.select("text").mapInPandas(spread, "run long, src long, dst long")
     # Ties carry their other end; the rest get the smallest key that holds the same run.
     smallest = F.expr("min(if(src = dst, src, null)) over (partition by run)")
     return (rows.select("src", F.when(F.col("src") == F.col("dst"), smallest).otherwise(F.col("dst")).alias("dst"))
@@ -125,7 +125,7 @@ def _join_groups(members: DataFrame, docs: DataFrame, words: int, percent: int)
             roots.append(keys[at][links.root[moved]])
         return pd.DataFrame({"src": np.concatenate(sources), "dst": np.concatenate(roots)})
 
-    return (members.join(docs.select("doc_id", "text"), "doc_id")
+    return (members.hint("merge").join(docs.select("doc_id", "text"), "doc_id")
             .groupBy("bin").applyInPandas(join, "src long, dst long"))
 
 
@@ -136,15 +136,20 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     hundredths of their union. Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     doc_id reachable by links. A document without words (or text) has no shingles and stays alone.
     Shingles and sets are told apart by 64-bit hashes. ``doc_id`` must be unique and not null.
+
+    Tables of ids compress so well that Spark takes them for small and would broadcast them through its driver, whatever
+    their number of rows. Hence the merge joins.
     """
     sizes = stored(shingle_counts(docs, words))
     sets = stored(sizes.where("set_key is not null").groupBy("set_key")
                   .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.count("*").alias("copies")))
-    families = connected_components(family_edges(docs, sets, words, percent))
-    copies, sets = sets, stored(sets.drop("copies").join(families.withColumnsRenamed({"node": "set_key", "component": "family"}), "set_key"))
-    totals = sets.groupBy("family").agg(F.sum("n").alias("shingles"))
-    bins = 1 + (sets.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES
-    placed = (sets.join(totals, "family")
+    families = connected_components(family_edges(docs, words, percent))
+    families = families.withColumnsRenamed({"node": "set_key", "component": "family"})
+    copies, sets = sets, stored(sets.drop("copies").join(families.hint("merge"), "set_key"))
+    totals = sets.groupBy("family").agg(F.sum("n").alias("shingles"), F.count("*").alias("members"))
+    shingles, members = sets.agg(F.sum("n"), F.count("*")).first()
+    bins = 1 + (shingles or 0) // BLOCK_SHINGLES
+    placed = (join_spread(sets, totals, "family", "members", by="set_key", total=members, merge=True)
               .withColumn("blocks", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int"))
               .withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")))
     small = placed.where("blocks = 1").withColumn("bin", F.pmod(F.xxhash64("family"), F.lit(bins)))
@@ -157,7 +162,7 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
 
     if not large.isEmpty():
         labels = connected_components(edges).withColumnRenamed("node", "set_key")
-        labelled = large.join(labels, "set_key", "left").withColumn("label", F.coalesce("component", "set_key"))
+        labelled = large.join(labels.hint("merge"), "set_key", "left").withColumn("label", F.coalesce("component", "set_key"))
         main = (labelled.groupBy("family", "label").agg(F.count("*").alias("n"))
                 .groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("main")))
         labelled = stored(labelled.join(main, "family"))
@@ -173,10 +178,10 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
         edges = edges.unionByName(stored(_join_groups(pairs, docs, words, percent)))
 
     classes = connected_components(edges).withColumnsRenamed({"node": "set_key", "component": "class"})
-    placed = stored(copies.join(classes, "set_key", "left").withColumn("class", F.coalesce("class", "set_key")))
+    placed = stored(copies.join(classes.hint("merge"), "set_key", "left").withColumn("class", F.coalesce("class", "set_key")))
     smallest = placed.groupBy("class").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("members"))
-    placed = join_spread(placed.drop("doc_id"), smallest, "class", "members", by="set_key", total=placed.count())
+    placed = join_spread(placed.drop("doc_id"), smallest, "class", "members", by="set_key", total=placed.count(), merge=True)
     # Documents without words have no set, and stay alone.
     return (join_spread(sizes, placed.select("set_key", "component_id", "copies"), "set_key", "copies", by="doc_id",
-                        total=sizes.count(), how="left")
+                        total=sizes.count(), how="left", merge=True)
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -30,6 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns ``src`` and ``dst``; direction is ignored, and so are edges from a node to
     itself. Returns ``node`` and ``component``. At least half of the labels with edges vanish each round.
+    Merge joins keep the labels, which grow with the graph, out of Spark's driver.
     """
     def both_ways(pairs: DataFrame) -> DataFrame:
         reverse = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -39,13 +40,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while labels is None or not pairs.isEmpty():
         hooks = stored(pairs.groupBy("src").agg(F.min("dst").alias("to")).select("src", F.least("src", "to").alias("to")))
         onward = hooks.select(F.col("src").alias("to"), F.col("to").alias("further"))
-        hooks = stored(hooks.join(onward, "to", "left").select("src", F.coalesce("further", "to").alias("to")))
+        hooks = stored(hooks.join(onward.hint("merge"), "to", "left").select("src", F.coalesce("further", "to").alias("to")))
         if labels is None:
             labels = hooks.select(F.col("src").alias("node"), F.col("to").alias("component"))
         else:
-            labels = stored(labels.join(hooks.withColumnRenamed("src", "component"), "component", "left")
+            labels = stored(labels.join(hooks.withColumnRenamed("src", "component").hint("merge"), "component", "left")
                             .select("node", F.coalesce("to", "component").alias("component")))
         ends = hooks.select(F.col("src").alias("dst"), F.col("to").alias("to_dst"))
-        moved = pairs.where("src < dst").join(hooks, "src").join(ends, "dst")
+        moved = pairs.where("src < dst").join(hooks.hint("merge"), "src").join(ends.hint("merge"), "dst")
         pairs = stored(both_ways(moved.select(F.col("to").alias("src"), F.col("to_dst").alias("dst"))))
     return labels

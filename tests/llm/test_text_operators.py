@@ -13,6 +13,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from scanflow.llm import bpe, jaccard, language, mixing, pii, quality
+from scanflow.operators import components
+from scanflow.session import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double"
 # Made-up texts with odd cases: null, empty, only signs, repeats, near copies, other scripts, one very long.
@@ -167,3 +169,20 @@ def test_empty_tables(spark, docs):
     for result in (language.identify_languages(docs, None).where("lang_pred != 'und'"), bpe.encode_documents(none, path),
                    jaccard.link_documents(none), pii.find_personal_data(none), mixing.mix_documents(none)):
         assert result.count() == 0
+
+
+def test_similar_documents_are_linked_without_broadcasting_ids(spark, monkeypatch):
+    texts = [f"{'same ' * (n % 3)}{n // 2} a b c d e f g" for n in range(40)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    plans = []
+
+    def kept(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df)
+
+    monkeypatch.setattr(jaccard, "stored", kept)
+    monkeypatch.setattr(components, "stored", kept)
+    assert jaccard.link_documents(docs).count() == len(texts)
+    # Only the short lists of very frequent keys may be broadcast.
+    broadcasts = [rows for plan in plans for rows in re.findall(r"BroadcastExchange.*\n(.*)", plan)]
+    assert plans and all("_copies" in rows for rows in broadcasts), broadcasts
