@@ -45,7 +45,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
                       .select(docs.columns).unionByName(repeated))
     classes = jaccard.link_documents(docs, words=5, percent=80)
     repeats = classes.where("doc_id != component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    # Repeats grow with the corpus, so they are not to be broadcast.
+    return docs.join(repeats.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
