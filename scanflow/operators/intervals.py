@@ -1,9 +1,7 @@
 """Sweeps over time spans: concurrency peaks and waiting backlogs.
 
-Both are computed from event counts, never from pairs of spans. A span
-adds +1 where it begins and -1 where it ends; events are first summed per
-key and instant (a partial aggregate, so a burst of identical instants
-costs one row), and running sums over those sums give the coverage.
+Both are computed from events, never from pairs of spans. A span adds +1
+where it begins and -1 where it ends, and running sums give the coverage.
 """
 
 from __future__ import annotations
@@ -12,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanflow.functions import ceil_hour, day_start
+from scanflow.operators.joins import dealt
 
 
 def peak_concurrency(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -20,42 +19,24 @@ def peak_concurrency(spans: DataFrame, key: str, start: str, end: str) -> DataFr
     One row per key and calendar date on which at least one span starts.
     Spans begun on earlier days count while they still cover the date.
 
-    Coverage at an instant ``t`` of day ``D`` is the number of spans still
-    open at midnight (``carry``) plus starts in ``[D, t]`` minus ends in
-    ``(D, t]``. ``carry`` comes from a day-level difference array (+1 the day
-    after a span starts, -1 the day after the last midnight it covers)
-    summed over days; the within-day running sum is over distinct instants
-    of one key and day. The peak of a day is reached at a start or at
-    midnight.
+    Coverage is a running sum within each key and day, on top of what the days
+    before leave open. That comes from a second running sum over one row per key
+    and day. If nothing happens at midnight itself, the spans left open count there too.
     """
-    s = spans.select(key, F.col(start).alias("_s"), F.col(end).alias("_e"))
-    starts = s.groupBy(key, F.col("_s").alias("_t")).agg(F.count(F.lit(1)).alias("_d"))
-    ends = (s.where(F.col("_e") != day_start("_e"))
-            .groupBy(key, F.col("_e").alias("_t")).agg((-F.count(F.lit(1))).alias("_d")))
-    instants = (starts.unionByName(ends)
-                .groupBy(key, "_t").agg(F.sum("_d").alias("_d"),
-                                        F.max((F.col("_d") > 0).cast("int")).alias("_has_start"))
-                .withColumn("_day", F.to_date("_t")))
-    within = Window.partitionBy(key, "_day").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
-    day_peaks = (instants.withColumn("_run", F.sum("_d").over(within))
-                 .where(F.col("_has_start") == 1)
-                 .groupBy(key, "_day").agg(F.max("_run").alias("_peak_in_day")))
-
-    last_day = F.when(F.col("_e") == day_start("_e"), F.date_sub(F.to_date("_e"), 1)) \
-        .otherwise(F.to_date("_e"))
-    crossing = s.select(key, F.date_add(F.to_date("_s"), 1).alias("_from"),
-                        F.date_add(last_day, 1).alias("_to")).where(F.col("_from") < F.col("_to"))
-    day_deltas = (crossing.select(key, F.col("_from").alias("_day"), F.lit(1).alias("_d"))
-                  .unionByName(crossing.select(key, F.col("_to").alias("_day"), F.lit(-1).alias("_d")))
-                  .unionByName(day_peaks.select(key, "_day", F.lit(0).alias("_d")))
-                  .groupBy(key, "_day").agg(F.sum("_d").alias("_d")))
-    by_day = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
-    carry = day_deltas.withColumn("_carry", F.sum("_d").over(by_day)).select(key, "_day", "_carry")
-    joined = day_peaks.join(carry, day_peaks[key].eqNullSafe(carry[key]) &
-                            (day_peaks["_day"] == carry["_day"]), "left").drop(carry[key]).drop(carry["_day"])
-    return joined.select(key, F.col("_day").alias("start_date"),
-                         F.greatest(F.col("_peak_in_day") + F.coalesce("_carry", F.lit(0)),
-                                    F.coalesce("_carry", F.lit(0))).cast("bigint").alias("peak_exams"))
+    event = lambda at, change: F.struct(F.col(at).alias("_t"), F.lit(change).alias("_d"))
+    events = (spans.select(key, F.inline(F.array(event(start, 1), event(end, -1))))
+              .withColumn("_day", F.to_date("_t")))
+    # A range ends after all events of the same instant.
+    so_far = Window.partitionBy(key, "_day").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    days = (dealt(events, key, "_day").withColumn("_run", F.sum("_d").over(so_far))
+            .groupBy(key, "_day").agg(F.max("_run").alias("_most"), F.sum("_d").alias("_change"),
+                                      F.min("_t").alias("_first"), (F.max("_d") > 0).alias("_has_start")))
+    days_before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.coalesce(F.sum("_change").over(days_before), F.lit(0))
+    at_midnight = F.when(F.col("_first") > day_start("_first"), F.col("_carry"))
+    return (days.withColumn("_carry", carry).where("_has_start")
+            .select(key, F.col("_day").alias("start_date"),
+                    F.greatest(F.col("_carry") + F.col("_most"), at_midnight).cast("bigint").alias("peak_exams")))
 
 
 def hourly_waiting(pairs: DataFrame, key: str, begin: str, finish: str,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scanflow.functions import (iso_weekday, minutes_between, rounded_mean, rounded_ratio, scan, to_end, to_start,
                                 week_start)
-from scanflow.operators.joins import exam_order_pairs
+from scanflow.operators.joins import dealt, exam_order_pairs
 from scanflow.operators.tiles import histogram, nearest_rank, tile_first_rank, values_at_ranks
 from scanflow.sources.tables import ImagingTables
 
@@ -267,9 +267,7 @@ def peak_concurrent_exams(t: ImagingTables) -> DataFrame:
     """Largest number of exams running at one instant per department and start date."""
     from scanflow.operators.intervals import peak_concurrency
 
-    spans = (t.exam.where(F.col("exam_start_dttm").isNotNull() & F.col("exam_end_dttm").isNotNull()
-                          & (F.col("exam_end_dttm") > F.col("exam_start_dttm")))
-             .distinct())
+    spans = dealt(t.exam.where(F.col("exam_end_dttm") > F.col("exam_start_dttm")), "exam_id").distinct()
     return (peak_concurrency(spans, "department_id", "exam_start_dttm", "exam_end_dttm")
             .orderBy("department_id", "start_date"))
 
