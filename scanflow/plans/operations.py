@@ -225,26 +225,24 @@ def timeline_anomalies(t: ImagingTables) -> DataFrame:
 def patient_imaging_history(t: ImagingTables) -> DataFrame:
     """Orders, exams, procedures and first/last order time per patient.
 
-    Order rows and the patient's exam ids are stacked into one table and
-    aggregated once. Spark plans the distinct counts as a two-level
-    aggregate keyed first by (patient, value), so a patient holding a large
-    share of the orders is spread over many tasks before the final count.
+    Each order, exam and procedure of a patient becomes one row, which any task can count, so a
+    patient holding a large share of the orders is spread over many tasks.
     """
-    orders = t.order.distinct()
-    exam_ids = t.exam.select("order_id", "exam_id").distinct()
-    pat_exams = (orders.select("pat_id", "order_id").distinct()
-                 .join(exam_ids, "order_id", "inner")
-                 .select("pat_id", F.lit(None).cast("bigint").alias("order_id"),
-                         F.lit(None).cast("int").alias("proc_id"),
-                         F.lit(None).cast("timestamp_ntz").alias("order_time"), "exam_id"))
-    stacked = orders.select("pat_id", "order_id", "proc_id", "order_time",
-                            F.lit(None).cast("bigint").alias("exam_id")).unionByName(pat_exams)
-    return (stacked.groupBy("pat_id")
-            .agg(F.count_distinct("order_id").alias("orders"),
-                 F.count_distinct("exam_id").alias("exams"),
-                 F.count_distinct("proc_id").alias("procedures"),
-                 F.min("order_time").alias("first_order_time"),
-                 F.max("order_time").alias("last_order_time"))
+    def counted(rows: DataFrame, what: str, first: str = "null", last: str = "null") -> DataFrame:
+        ones = [f"{int(name == what)} as {name}" for name in ("orders", "exams", "procedures")]
+        times = [f"cast({time} as timestamp_ntz) as {name}" for time, name in ((first, "first"), (last, "last"))]
+        return rows.selectExpr("pat_id", *ones, *times)
+
+    orders = (dealt(t.order.select("pat_id", "order_id", "order_time"), "order_id").groupBy("pat_id", "order_id")
+              .agg(F.min("order_time").alias("earliest"), F.max("order_time").alias("latest")))
+    exam_ids = dealt(t.exam.select("order_id", "exam_id").dropna(), "order_id").distinct()
+    exams = dealt(orders.select("pat_id", "order_id").join(exam_ids, "order_id").select("pat_id", "exam_id"), "exam_id").distinct()
+    procedures = dealt(t.order.select("pat_id", "proc_id").dropna(subset="proc_id"), "pat_id", "proc_id").distinct()
+    rows = (counted(orders, "orders", "earliest", "latest").unionByName(counted(exams, "exams"))
+            .unionByName(counted(procedures, "procedures")))
+    return (rows.groupBy("pat_id")
+            .agg(*[F.sum(name).alias(name) for name in ("orders", "exams", "procedures")],
+                 F.min("first").alias("first_order_time"), F.max("last").alias("last_order_time"))
             .orderBy("pat_id"))
 
 
