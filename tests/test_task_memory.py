@@ -22,7 +22,7 @@ def _aggregates_over_scans(plan) -> list[str]:
     return found
 
 
-@pytest.mark.parametrize("job", ["peak_concurrent_exams", "patient_imaging_history"])
+@pytest.mark.parametrize("job", ["peak_concurrent_exams", "patient_imaging_history", "check_foreign_key"])
 def test_repeated_rows_are_removed_after_a_shuffle(spark, tiny, job):
     plan = getattr(jobs, job)(spark, tiny)._jdf.queryExecution().sparkPlan()
     assert "Scan parquet" in plan.toString() or "FileScan parquet" in plan.toString()
