@@ -6,7 +6,7 @@ name and a piece of the birth date that some split of the errors must leave alon
 
 * two errors in the name: the birth date and a third of the name;
 * one error in each: half of the birth date and half of the name;
-* two errors in the birth date: the name and the six other digits.
+* two errors in the birth date: the name and three of five groups of digits.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from scanflow.sources.tables import ImagingTables
 #: Most places in which two records may differ.
 MOST_ERRORS = 2
 DIGITS = 8
+#: Digits of a birth date in groups that tell people apart about equally well. Two errors leave three groups alone.
+DIGIT_GROUPS = ((1, 2, 7), (3,), (4,), (5, 6), (8,))
 
 
 def _pieces(longer: bool) -> Column:
@@ -46,16 +48,17 @@ def _keyed(identities: DataFrame, longer: bool) -> DataFrame:
     length = F.length("name") - F.col("shorter_by")
     border = lambda number: F.floor(length * number / (F.col("errors") + 1)).cast("int")
     start, end = border(F.col("number")), border(F.col("number") + 1)
-    by_piece = identities.select("name", "born", F.inline(_pieces(longer))).select(
+    return identities.select("name", "born", F.inline(_pieces(longer))).select(
         F.xxhash64("errors", "number", "born_from", length, F.substring("name", start + F.col("shift") + 1, end - start),
                    F.substring("born", F.col("born_from"), F.col("born_length"))).alias("key"), "name", "born")
 
-    left_out = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in combinations(range(1, DIGITS + 1), 2)])
-    others = F.concat(F.substring("born", F.lit(1), F.col("a") - 1), F.substring("born", F.col("a") + 1, F.col("b") - F.col("a") - 1),
-                      F.substring("born", F.col("b") + 1, F.lit(DIGITS)))
-    by_name = identities.where("namesakes > 1").select("name", "born", F.inline(left_out)).select(
-        F.xxhash64("a", "b", "name", others).alias("key"), "name", "born")
-    return by_piece.unionByName(by_name)
+
+def _keyed_by_name(identities: DataFrame) -> DataFrame:
+    """Each name that several have, with each birth date, once per three groups of digits; ``key`` is the hash of name and digits."""
+    kept = combinations(DIGIT_GROUPS, len(DIGIT_GROUPS) - MOST_ERRORS)
+    keys = [F.xxhash64(F.lit(number), "name", *[F.substring("born", digit, 1) for group in groups for digit in group])
+            for number, groups in enumerate(kept)]
+    return identities.where("namesakes > 1").select(F.explode(F.array(*keys)).alias("key"), "name", "born")
 
 
 def similar_patient_names(t: ImagingTables) -> DataFrame:
@@ -70,10 +73,14 @@ def similar_patient_names(t: ImagingTables) -> DataFrame:
     # A name has no more namesakes than there are days of birth.
     identities = (records.select("name", "born").distinct()
                   .withColumn("namesakes", F.count(F.lit(1)).over(Window.partitionBy("name"))))
-    found, sought = _keyed(identities, longer=False), _keyed(identities, longer=True).toDF("key", "other_name", "other_born")
+    other = ("key", "other_name", "other_born")
+    namesakes = _keyed_by_name(identities)
+    # Spark doesn't know how many keys a record gets, and would send tables to all executors that are far larger than it thinks.
+    candidates = (_keyed(identities, longer=False).join(_keyed(identities, longer=True).toDF(*other).hint("merge"), "key")
+                  .unionByName(namesakes.join(namesakes.toDF(*other).hint("merge"), "key").where("name = other_name")))
     digits = sum((F.substring("born", n, 1) != F.substring("other_born", n, 1)).cast("int") for n in range(1, DIGITS + 1))
     in_order = (F.struct(F.length("name"), "name", "born") < F.struct(F.length("other_name"), "other_name", "other_born"))
-    close = (found.join(sought, "key").where(in_order & (digits <= MOST_ERRORS))
+    close = (candidates.where(in_order & (digits <= MOST_ERRORS))
              .withColumn("difference", F.levenshtein("name", "other_name") + digits)
              .where(F.col("difference") <= MOST_ERRORS).drop("key").distinct())
 

@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 
 from conftest import data_dir
-from scanflow.plans.similar_names import similar_patient_names
+from scanflow.plans.similar_names import _keyed_by_name, similar_patient_names
 from scanflow.sources.tables import SCHEMAS, read_tables
 
 
@@ -81,3 +81,14 @@ def test_sample_patients(spark, dataset):
     else:
         some = {p[0] for p in patients[:1500]}
         assert {pair: n for pair, n in got.items() if some.issuperset(pair)} == _all_pairs([p for p in patients if p[0] in some])
+
+
+def test_namesakes_share_a_key_after_any_two_errors_in_the_birth_date(spark):
+    """Made-up digits stand for birth dates, so that every pair of places can be wrong."""
+    wrong = {"".join("9" if n in (a, b) else "1" for n in range(8)) for a in range(8) for b in range(8)}
+    people = spark.createDataFrame([("ann", born, 37) for born in {"11111111", *wrong}], "name string, born string, namesakes long")
+    keys = defaultdict(set)
+    for row in _keyed_by_name(people).collect():
+        keys[row["born"]].add(row["key"])
+    assert all(keys["11111111"] & keys[born] for born in wrong)
+    assert max(map(len, keys.values())) <= 10
