@@ -41,6 +41,20 @@ def test_time_alone_raises_an_alert_and_a_late_exam_withdraws_it(spark, tmp_path
     assert alerts() == [(2, at(5), at(66))] == alerts()
 
 
+def test_orders_with_neighbouring_ids_share_one_state(spark, tmp_path):
+    orders, exams, store = (str(tmp_path / name) for name in ("orders", "exams", "store"))
+    # Made-up STAT orders: the even ones are finished in time, one has no id.
+    ids = [None, *range(-1, 3000)]
+    spark.createDataFrame([(i, 1, 1, at(0), "STAT") for i in ids * 2], SCHEMAS["imaging_order"]).write.parquet(orders)
+    spark.createDataFrame([(i, i, 1, 1, at(1), at(2), "COMPLETED") for i in range(0, 3000, 2)],
+                          SCHEMAS["imaging_exam"]).write.parquet(exams)
+    tick(spark, store, at(63))
+    progress = run_overdue_stream(spark, orders, exams, store).lastProgress
+    assert 1 <= progress.stateOperators[0].numRowsTotal <= 5
+    found = [r["order_id"] for r in read_overdue_orders(spark, store).collect()]
+    assert sorted(found, key=str) == sorted([None, *range(-1, 3000, 2)], key=str)
+
+
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_overdue_orders_of_a_dataset(spark, dataset):
     folder = os.path.join(data_dir(), dataset)
