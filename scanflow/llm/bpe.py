@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from scanflow.llm.common import text_groups
 from scanflow.llm.shared_files import share_file
 from scanflow.llm.transducer import Transducer, compile_lexicon
-from scanflow.session import stored
+from scanflow.session import stored, text_batches
 
 # Spaces that don't start a word: those before more white space and at the end.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -178,8 +178,9 @@ def frequent_words(docs: DataFrame, most: int, longest: int) -> list[str]:
 
     Words are counted by steps of their frequency first, so only whole steps that fit reach the driver.
     """
-    counted = stored(count_words(docs).where((F.length("word") <= longest) & (F.col("n") > 1))
-                     .withColumn("step", F.floor(16 * F.log2("n")).cast("int")))
+    with text_batches(docs.sparkSession):
+        counted = stored(count_words(docs).where((F.length("word") <= longest) & (F.col("n") > 1))
+                         .withColumn("step", F.floor(16 * F.log2("n")).cast("int")))
     taken, lowest = 0, None
     for step, words in sorted(((r.step, r["count"]) for r in counted.groupBy("step").count().collect()), reverse=True):
         taken += words
@@ -215,15 +216,21 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, lexicon_words: int =
             definition = file.read()
         encoder = WordEncoder(_lexicon(lexicon), definition)
         for batch in batches:
-            rows = []
-            for packed in encoder.encode(batch["text"].fillna("").tolist()):
-                ids = np.frombuffer(packed, dtype="<u4")
-                decoded = b"".join(map(encoder.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
-                rows.append((len(ids), hashlib.sha256(packed).hexdigest(),
-                             hashlib.sha256(decoded.encode()).hexdigest(), *([ids.astype("i4")] if keep_ids else [])))
-            result = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * keep_ids)
-            yield result.assign(doc_id=batch["doc_id"].to_numpy())
+            doc_ids, start = batch["doc_id"].to_numpy(), 0
+            # The ids of a whole batch take as much memory as its texts, so they leave in parts.
+            for texts in text_groups(batch["text"].fillna("").tolist(), 2 * _SLICE):
+                rows = []
+                for packed in encoder.encode(texts):
+                    ids = np.frombuffer(packed, dtype="<u4")
+                    decoded = b"".join(map(encoder.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+                    rows.append((len(ids), hashlib.sha256(packed).hexdigest(),
+                                 hashlib.sha256(decoded.encode()).hexdigest(), *([ids.view("i4")] if keep_ids else [])))
+                result = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * keep_ids)
+                yield result.assign(doc_id=doc_ids[start:start + len(texts)])
+                start += len(texts)
 
     schema = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids
-    return docs.select("doc_id", "text").mapInPandas(encode, f"{schema}, doc_id long").select(
+    encoded = docs.select("doc_id", "text").mapInPandas(encode, f"{schema}, doc_id long").select(
         "doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * keep_ids)
+    with text_batches(spark):
+        return stored(encoded)

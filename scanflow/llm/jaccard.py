@@ -23,7 +23,7 @@ from scanflow.llm.prefix_tree import Links, link_sets
 from scanflow.llm.shingles import mix, run_hashes, set_key, shingle_sets
 from scanflow.operators.components import connected_components
 from scanflow.operators.joins import join_spread
-from scanflow.session import stored
+from scanflow.session import stored, text_batches
 
 #: Shingles of one block of a large family, and of the small families that share a task.
 BLOCK_SHINGLES = 600_000
@@ -140,10 +140,12 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     Tables of ids compress so well that Spark takes them for small and would broadcast them through its driver, whatever
     their number of rows. Hence the merge joins.
     """
-    sizes = stored(shingle_counts(docs, words))
+    with text_batches(docs.sparkSession):
+        sizes = stored(shingle_counts(docs, words))
+        edges = stored(family_edges(docs, words, percent))
     sets = stored(sizes.where("set_key is not null").groupBy("set_key")
                   .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.count("*").alias("copies")))
-    families = connected_components(family_edges(docs, words, percent))
+    families = connected_components(edges)
     families = families.withColumnsRenamed({"node": "set_key", "component": "family"})
     copies, sets = sets, stored(sets.drop("copies").join(families.hint("merge"), "set_key"))
     totals = sets.groupBy("family").agg(F.sum("n").alias("shingles"), F.count("*").alias("members"))

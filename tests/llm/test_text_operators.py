@@ -69,6 +69,19 @@ def test_linked_sets_share_a_leading_run(percent):
     assert tried > 1000
 
 
+def test_long_texts_are_linked_in_small_batches(spark, monkeypatch):
+    shingle_sets = jaccard.shingle_sets
+
+    def few(texts, words):
+        assert sum(map(len, texts)) < 8_000_000
+        return shingle_sets(texts, words)
+
+    monkeypatch.setattr(jaccard, "shingle_sets", few)
+    docs = spark.range(0, 400, 1, 1).selectExpr("id as doc_id", "repeat(concat('word', id div 2, ' '), 8000) as text")
+    rows = jaccard.link_documents(docs).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(400)}
+
+
 @pytest.mark.parametrize("block", [50, 600_000])
 def test_links_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", block)
